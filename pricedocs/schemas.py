@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -95,10 +96,21 @@ FEED_COLUMN_NAMES = [name for name, _ in FEED_COLUMNS]
 _SPARK_TYPES = {"string": StringType(), "double": DoubleType(), "int": IntegerType(),
                 "date": DateType()}
 
-# Feed records as text, as read from a file: position plus one string per column.
+# Feed records as text, as read from a file: position plus one string per
+# column, named in lower case like the exported records table.
 FEED_TEXT = StructType(
     [StructField("file_name", StringType()), StructField("record_no", IntegerType())]
-    + [StructField(name, StringType()) for name in FEED_COLUMN_NAMES])
+    + [StructField(name.lower(), StringType()) for name in FEED_COLUMN_NAMES])
+
+# A share listing: one row per entry of a folder.
+LISTING = StructType([
+    StructField("path", StringType()),
+    StructField("dir_name", StringType()),
+    StructField("name", StringType()),
+    StructField("is_directory", BooleanType()),
+    StructField("modified", TimestampType()),
+    StructField("size_bytes", LongType()),
+])
 
 # Typed staging rows.
 STAGING = StructType(
