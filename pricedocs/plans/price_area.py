@@ -48,10 +48,16 @@ def run_price_area_job(spark: SparkSession, base: str, collection_root: str, err
         collection = VersionedTable(spark, collection_root, fmt, PRICE_AREA_DOCUMENT, options)
         return collection.publish(documents)
     except Exception as exc:
-        append_log(spark, error_log, "E", str(exc))
+        append_log(spark, error_log, "E", failure_message(exc))
         raise
 
 
+def failure_message(exc: BaseException, limit: int = 2000) -> str:
+    """First line of the failure, without the JVM stack trace."""
+    lines = [line for line in str(exc).splitlines() if line.strip()]
+    return (lines[0] if lines else type(exc).__name__)[:limit]
+
+
 def read_collection(spark: SparkSession, collection_root: str, fmt: str = "parquet",
                     options: dict | None = None) -> DataFrame:
     return VersionedTable(spark, collection_root, fmt, PRICE_AREA_DOCUMENT, options).read()
