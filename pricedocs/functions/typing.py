@@ -43,6 +43,30 @@ PARSERS = {
 }
 
 
+# Text each parser's cast reads, and the cast itself: extracting once and
+# casting in a second projection keeps every regex evaluated once per field.
+EXTRACTORS = {
+    "string": lambda c: c,
+    "double": lambda c: F.regexp_extract(c, NUMBER_PATTERN, 1),
+    "int": lambda c: F.regexp_extract(c, NUMBER_PATTERN, 1),
+    "date": lambda c: F.regexp_extract(c, DATE_PATTERN, 1),
+}
+CASTS = {
+    "string": lambda c: c,
+    "double": lambda c: F.when(c != "", c.try_cast("double")),
+    "int": lambda c: F.when(c != "", c.try_cast("double").try_cast("int")),
+    "date": lambda c: F.when(c != "", c.try_cast("date")),
+}
+
+
 def typed_feed_columns(source_name=str.lower) -> list[Column]:
     """Typed feed columns, named in upper case, read from ``source_name(NAME)``."""
     return [PARSERS[kind](F.col(source_name(name))).alias(name) for name, kind in FEED_COLUMNS]
+
+
+def type_feed_records(records, keep=("file_name", "record_no")):
+    """Typed staging rows from lower-case text records, one regex pass per field."""
+    extracted = records.select(
+        *keep, *[EXTRACTORS[kind](F.col(name.lower())).alias(name) for name, kind in FEED_COLUMNS])
+    return extracted.select(
+        *keep, *[CASTS[kind](F.col(name)).alias(name) for name, kind in FEED_COLUMNS])

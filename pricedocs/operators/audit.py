@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedocs.functions.columns import concat_lenient, load_timestamp
-from pricedocs.functions.typing import PARSERS, typed_feed_columns
+from pricedocs.functions.typing import PARSERS, type_feed_records
 from pricedocs.schemas import FEED_COLUMNS
 
 KEY = ["priceAreaId", "PRICE_GROUP_ID", "EXPORT_TIME_STAMP"]
@@ -56,7 +56,7 @@ SCALAR_FIELDS = [
 
 def cast_to_schema(records: DataFrame) -> DataFrame:
     """Typed staging rows from text records (lower-case field names)."""
-    return records.select("file_name", "record_no", *typed_feed_columns())
+    return type_feed_records(records)
 
 
 def feed_cast_failures(records: DataFrame) -> DataFrame:
