@@ -47,6 +47,7 @@ def _records(spark, rows):
 
 
 def test_typing_edge_cases(spark):
+    # Made-up feed records with dirty prices, areas and timestamps.
     rows = [
         {"file_name": "f", "record_no": 1, "calculated_price": "12.7", "new_price": " 3.49",
          "price_area": "07", "export_time_stamp": "2026-03-01 08:00:00", "price_group_id": "007"},
@@ -67,6 +68,7 @@ def test_typing_edge_cases(spark):
 
 
 def test_documents_per_record_and_one_per_key(spark):
+    # Made-up records: three messages of one price group, and one without a group.
     base = {"rog": "MESA", "price_area": "07", "price_group_id": "G1",
             "export_time_stamp": "2026-03-01 08:00:00"}
     rows = [dict(base, file_name="a", record_no=i, msgseqnbr=str(i), current_price=str(i),

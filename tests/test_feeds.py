@@ -34,6 +34,7 @@ def test_matches_reference_sql(spark, data_dir, folder, name, sql):
 
 
 def test_cursor_lookup_fails_without_cursor(spark):
+    # Made-up cursor rows: another feed, and the feed name with a trailing blank.
     cursors = spark.createDataFrame([("other", 5), ("pchg_audit ", 7)], "file_name string, uploaded_time long")
     with pytest.raises(PySparkException):
         feeds.cursor_lookup(cursors).collect()
