@@ -5,6 +5,7 @@ other statements build on it. Used by the tests to check the DataFrame plans.
 """
 
 from pricedocs.functions.typing import DATE_PATTERN, NUMBER_PATTERN
+from pricedocs.operators.price_area_sql import PRICE_AREA_DOCUMENTS_SQL
 from pricedocs.schemas import FEED_COLUMNS
 
 
@@ -138,3 +139,14 @@ FROM price_change_records
 GROUP BY {_FIELDS}
 HAVING count(*) > 1
 """
+
+
+AUDIT_PRICE_AREA_RECONCILIATION_SQL = f"""
+WITH audit_ids AS (
+  SELECT priceAreaId, count(*) AS audit_documents FROM ({KEYED_SQL}) GROUP BY priceAreaId),
+area_ids AS (SELECT DISTINCT _id.priceAreaId AS priceAreaId FROM ({PRICE_AREA_DOCUMENTS_SQL}))
+SELECT a.priceAreaId, a.audit_documents,
+       EXISTS (SELECT 1 FROM area_ids p WHERE p.priceAreaId = a.priceAreaId)
+         AS has_price_area_document
+FROM audit_ids a
+"""
