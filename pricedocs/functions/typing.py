@@ -64,9 +64,9 @@ def typed_feed_columns(source_name=str.lower) -> list[Column]:
     return [PARSERS[kind](F.col(source_name(name))).alias(name) for name, kind in FEED_COLUMNS]
 
 
-def type_feed_records(records, keep=("file_name", "record_no")):
+def type_feed_records(records, keep=("file_name", "record_no"), columns=FEED_COLUMNS):
     """Typed staging rows from lower-case text records, one regex pass per field."""
     extracted = records.select(
-        *keep, *[EXTRACTORS[kind](F.col(name.lower())).alias(name) for name, kind in FEED_COLUMNS])
+        *keep, *[EXTRACTORS[kind](F.col(name.lower())).alias(name) for name, kind in columns])
     return extracted.select(
-        *keep, *[CASTS[kind](F.col(name)).alias(name) for name, kind in FEED_COLUMNS])
+        *keep, *[CASTS[kind](F.col(name)).alias(name) for name, kind in columns])

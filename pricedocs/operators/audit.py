@@ -172,6 +172,33 @@ def price_audit_documents(staged: DataFrame, as_of: dt.datetime | None = None) -
     return keyed_records(staged, as_of).select(*_document(events))
 
 
+def price_audit_documents_from_text(records: DataFrame,
+                                    as_of: dt.datetime | None = None) -> DataFrame:
+    """The same documents straight from text records (lower-case fields).
+
+    Only the three key fields are typed before the shuffle on the key; every
+    other field is typed after it, in the key's partitions. The typing work is
+    then spread over the shuffle partitions whatever the input file layout,
+    and the window reuses the shuffle's partitioning.
+    """
+    area = PARSERS["int"](F.col("price_area"))
+    keyed = (records
+             .withColumn("priceAreaId", audit_price_area_id(F.col("rog"), area))
+             .withColumn("PRICE_GROUP_ID", F.col("price_group_id"))
+             .withColumn("EXPORT_TIME_STAMP", PARSERS["date"](F.col("export_time_stamp")))
+             .where(F.col("PRICE_GROUP_ID").isNotNull() & F.col("EXPORT_TIME_STAMP").isNotNull())
+             .repartition(*KEY))
+    others = [(name, kind) for name, kind in FEED_COLUMNS
+              if name not in ("PRICE_GROUP_ID", "EXPORT_TIME_STAMP")]
+    typed = type_feed_records(
+        keyed.select(*KEY, *[F.col(name.lower()) for name, _ in others]),
+        keep=KEY, columns=others)
+    by_key = Window.partitionBy(*KEY)
+    events = sorted_event_list(F.collect_list(_event_sort_struct()).over(by_key))
+    return (typed.withColumn("createdTimestamp", load_timestamp(as_of))
+            .select(*_document(events)))
+
+
 def collect_audit_events(staged: DataFrame) -> DataFrame:
     """The event list of each audit key."""
     return (keyed_records(staged)

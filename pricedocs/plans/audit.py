@@ -33,7 +33,7 @@ def audit_projection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_audit_documents(spark: SparkSession, base: str) -> DataFrame:
-    return audit.price_audit_documents(staged(spark, base), DEFAULT_AS_OF)
+    return audit.price_audit_documents_from_text(records(spark, base), DEFAULT_AS_OF)
 
 
 def audit_documents_one_per_key(spark: SparkSession, base: str) -> DataFrame:

@@ -102,3 +102,11 @@ def test_window_and_aggregate_event_lists_agree(spark, sf_dir):
     per_key = audit.collect_audit_events(staged)
     assert per_record.exceptAll(per_key).count() == 0
     assert per_key.exceptAll(per_record).count() == 0
+
+
+def test_documents_from_text_equal_documents_from_staging(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        base = f"{data_dir}/{folder}"
+        a = audit.price_audit_documents_from_text(plans.records(spark, base))
+        b = audit.price_audit_documents(plans.staged(spark, base))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
