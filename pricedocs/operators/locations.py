@@ -1,8 +1,8 @@
 """Live versions of the location tables and the joins between them.
 
-Every join of the price-area extract is an inner equi-join keyed on the facility
-id, so each input is shuffled once on that key and AQE may turn a side into a
-broadcast once it has measured it. Department sections are first reduced to a
+Every join of the price-area extract is an inner equi-join on the facility id
+(two also compare a second column), so each input is shuffled once on that key
+and AQE may turn a side into a broadcast once it has measured it. Department sections are first reduced to a
 count per (facility, section) with a map-side partial aggregate, so the widest
 table crosses the network as one small row per distinct key.
 """
@@ -102,17 +102,20 @@ def price_area_extract(tables: dict[str, DataFrame],
         "postal_zone_cd", "latitude_dgr", "longitude_dgr")
     areas = live(tables["retail_store_section_price_area"]).select(
         FID, "section_cd", "price_area_cd")
-    validated_areas = areas.join(
-        department_section_counts(tables["facility_department_section"]),
-        [FID, "section_cd"], "inner")
+    departments = department_section_counts(tables["facility_department_section"])
 
+    # A single-key join comes first so that its output is partitioned on the
+    # facility id; the joins with a second key (division, section) then reuse
+    # that partitioning when the session allows partial-key co-partitioning.
     joined = (stores
+              .join(addresses, FID, "inner")
               .join(facilities, FID, "inner")
               .where(F.col("division_id") == F.col("facility_division_id"))
-              .join(addresses, FID, "inner")
-              .join(validated_areas, FID, "inner"))
+              .join(areas, FID, "inner")
+              .join(departments, [FID, "section_cd"], "inner"))
     # One output row per matching department row.
-    joined = joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("department_rows").cast("int"))))
+    joined = joined.withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(0), F.col("department_rows").cast("int"))))
 
     loaded = load_timestamp(as_of)
     return joined.select(
