@@ -47,17 +47,19 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (or the
     one set on the SparkContext), visible to every executor. Only when neither
-    is set, as in a local test session, a fresh local folder is created and
-    registered as the checkpoint folder.
+    is set, as in a local test session, a fresh local folder is created. The
+    SparkContext is given the folder as its checkpoint directory if it has none,
+    so that ``DataFrame.checkpoint()`` works.
     """
+    sc = spark.sparkContext
+    jdir = sc._jsc.sc().getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    if not root and jdir.isDefined():
+        root = jdir.get()
     if not root:
         root = tempfile.mkdtemp(prefix="pricedocs-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+    if not jdir.isDefined():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
