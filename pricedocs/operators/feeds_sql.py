@@ -70,3 +70,27 @@ WHERE file_name IS DISTINCT FROM 'pchg_audit' OR (SELECT n FROM summary) = 0
 UNION ALL
 SELECT 'pchg_audit', next_stamp FROM summary WHERE n > 0
 """
+
+_EXPECTED = "[" + ", ".join(f"'{c}'" for c in [
+    "USER_EMAIL_ID", "USER_ID", "ROG", "PRICE_AREA", "PRICE_AREA_SL", "PRICE_GROUP_ID",
+    "NEW_PRICE", "NEW_PRICE_EFFECTIVE_DATE", "CURRENT_PRICE", "CALCULATED_PRICE", "CURRENT_COST",
+    "CURRENT_COST_EFFECTIVE_DATE", "FUTURE_COST", "FUTURE_COST_EFFECTIVE_DATE",
+    "MULTI_FACTOR_PRICE", "MULTI_FACTOR_QUANTITY", "WORKFLOW_STATE", "WORKFLOW_TIME_STAMP",
+    "EXPORT_TIME_STAMP", "WORKFLOW_TRANSITION_COMMENTS", "MSGSEQNBR", "TOTALMSGCOUNT",
+    "NEXT_PRICE", "NEXT_PRICE_EFFECTIVE_DATE"]) + "]"
+
+FEED_HEADER_LAYOUTS_SQL = f"""
+WITH layouts AS (
+  SELECT file_header, count(*) AS files, string_split(file_header, '|') AS hdr,
+         {_EXPECTED} AS expected
+  FROM ({FEED_FILES}) WHERE file_header IS NOT NULL GROUP BY file_header),
+positions AS (
+  SELECT *, list_transform(list_filter(expected, lambda x: list_contains(hdr, x)),
+                           lambda x: list_position(hdr, x)) AS pos
+  FROM layouts)
+SELECT file_header, files,
+       list_filter(expected, lambda x: NOT list_contains(hdr, x)) AS missing_columns,
+       pos <> list_sort(pos) AS reordered,
+       list_filter(hdr, lambda x: NOT list_contains(expected, x)) AS extra_columns
+FROM positions
+"""

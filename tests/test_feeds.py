@@ -23,6 +23,7 @@ CASES = [
     ("archive_retention", ref.ARCHIVE_RETENTION_SQL),
     ("feed_file_stamps", ref.FEED_FILE_STAMPS_SQL),
     ("empty_feed_files", ref.EMPTY_FEED_FILES_SQL),
+    ("feed_header_layouts", ref.FEED_HEADER_LAYOUTS_SQL),
 ]
 
 
