@@ -8,9 +8,11 @@ Order of steps, chosen so that a failure at any point can simply be retried:
 3. if staging is empty, copy the new files to the archive and stop;
 4. publish the audit documents as one batch tagged with the old cursor (a
    retry rewrites the same tag and so replaces the failed attempt's batch);
-5. publish the cursor table with the feed advanced to the largest new stamp;
-6. copy the consumed files to the archive (idempotent) and compute the
-   archive's retention plan.
+5. copy the consumed files to the archive (idempotent and non-destructive, so
+   it is done before the cursor moves: a run interrupted here re-selects the
+   same files and finishes the copies);
+6. publish the cursor table with the feed advanced to the largest new stamp,
+   and compute the archive's retention plan.
 
 The run returns the published documents plus the file plans: consumed files
 that may now be removed from the inbound folder, and archived files beyond the
@@ -57,8 +59,13 @@ class LoadResult:
     retention_plan: DataFrame
 
 
-class PublishedThenFailed(RuntimeError):
-    """Raised by a run asked to stop right after publishing (used to test retries)."""
+class StoppedForTest(RuntimeError):
+    """Raised by a run asked to stop after a given step (used to test retries)."""
+
+
+# Steps after which a run can be asked to stop.
+AFTER_PUBLISH = "publish"
+AFTER_ARCHIVE = "archive"
 
 
 def cursor_table(spark: SparkSession, layout: LoadLayout) -> VersionedTable:
@@ -82,7 +89,7 @@ def share_listing(spark: SparkSession, layout: LoadLayout) -> DataFrame:
 def run_incremental_audit_load(spark: SparkSession, layout: LoadLayout,
                                as_of: dt.datetime | None = None, feed: str = feeds.FEED,
                                retention: int = feeds.RETAINED_ARCHIVE_FILES,
-                               fail_after_publish: bool = False) -> LoadResult:
+                               stop_after: str | None = None) -> LoadResult:
     cursors = cursor_table(spark, layout)
     row = feeds.cursor_lookup(cursors.read(), feed).first()
     cursor = row["uploaded_time"]
@@ -110,11 +117,13 @@ def run_incremental_audit_load(spark: SparkSession, layout: LoadLayout,
 
     docs = collection(spark, layout)
     docs.publish_batch(audit.price_audit_documents(staged, as_of), cursor)
-    if fail_after_publish:
-        raise PublishedThenFailed(f"stopped after publishing batch {cursor}")
+    if stop_after == AFTER_PUBLISH:
+        raise StoppedForTest(f"stopped after publishing batch {cursor}")
+    copy_files(plan)
+    if stop_after == AFTER_ARCHIVE:
+        raise StoppedForTest(f"stopped after archiving batch {cursor}")
 
     cursors.publish(feeds.advance_cursor(cursors.read(), next_stamp, staged_rows, feed))
-    copy_files(plan)
     retention_plan = feeds.archive_retention(
         list_folder(spark, layout.archive, feeds.ARCHIVE), retention)
     published = docs.read().where(F.col("batch_id") == cursor).drop("batch_id")
