@@ -246,6 +246,23 @@ def audit_key_fanout(staged: DataFrame) -> DataFrame:
                     (F.col("records") * F.col("records")).alias("nested_events")))
 
 
+def audit_keys_across_files(staged: DataFrame) -> DataFrame:
+    """Audit keys whose records come from more than one feed file.
+
+    Batches are built per run (or per stream micro-batch), so such a key is
+    published again with a partial event list by each batch holding one of its
+    files. Counted in two levels, per (key, file) then per key, so each shuffle
+    carries pre-aggregated rows.
+    """
+    per_file = (keyed_records(staged).groupBy(*KEY, "file_name")
+                .agg(F.count(F.lit(1)).alias("records")))
+    return (per_file.groupBy(*KEY)
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("records").alias("records"))
+            .where(F.col("files") > 1)
+            .select(F.col("priceAreaId"), F.col("PRICE_GROUP_ID").alias("priceGroupId"),
+                    F.col("EXPORT_TIME_STAMP").alias("exportTimeStamp"), "files", "records"))
+
+
 def audit_price_area_reconciliation(staged: DataFrame, price_area_documents: DataFrame) -> DataFrame:
     """Audit price-area ids with their document counts and whether a price-area document has the id."""
     audit_ids = (keyed_records(staged).groupBy("priceAreaId")

@@ -150,3 +150,11 @@ SELECT a.priceAreaId, a.audit_documents,
          AS has_price_area_document
 FROM audit_ids a
 """
+
+AUDIT_KEYS_ACROSS_FILES_SQL = f"""
+SELECT priceAreaId, PRICE_GROUP_ID AS priceGroupId, EXPORT_TIME_STAMP AS exportTimeStamp,
+       count(DISTINCT file_name) AS files, count(*) AS records
+FROM ({KEYED_SQL})
+GROUP BY 1, 2, 3
+HAVING count(DISTINCT file_name) > 1
+"""

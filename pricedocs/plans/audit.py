@@ -57,6 +57,10 @@ def audit_key_fanout(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_key_fanout(staged(spark, base))
 
 
+def audit_keys_across_files(spark: SparkSession, base: str) -> DataFrame:
+    return audit.audit_keys_across_files(staged(spark, base))
+
+
 def audit_price_area_keys(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_price_area_keys(staged(spark, base))
 

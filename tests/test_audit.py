@@ -24,6 +24,7 @@ CASES = [
     ("feed_cast_failures", ref.FEED_CAST_FAILURES_SQL),
     ("duplicate_feed_records", ref.DUPLICATE_FEED_RECORDS_SQL),
     ("audit_price_area_reconciliation", ref.AUDIT_PRICE_AREA_RECONCILIATION_SQL),
+    ("audit_keys_across_files", ref.AUDIT_KEYS_ACROSS_FILES_SQL),
 ]
 
 
