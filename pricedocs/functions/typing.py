@@ -59,11 +59,6 @@ CASTS = {
 }
 
 
-def typed_feed_columns(source_name=str.lower) -> list[Column]:
-    """Typed feed columns, named in upper case, read from ``source_name(NAME)``."""
-    return [PARSERS[kind](F.col(source_name(name))).alias(name) for name, kind in FEED_COLUMNS]
-
-
 def type_feed_records(records, keep=("file_name", "record_no"), columns=FEED_COLUMNS):
     """Typed staging rows from lower-case text records, one regex pass per field."""
     extracted = records.select(

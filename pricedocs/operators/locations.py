@@ -62,9 +62,7 @@ def _live_facilities(facility: DataFrame) -> DataFrame:
 def store_facility_join(retail_store: DataFrame, facility: DataFrame) -> DataFrame:
     """Live stores with live facility rows of the same id and division.
 
-    The division comparison runs as a filter after the join on the facility id,
-    so the join keeps the single shuffle key shared by the whole extract; NULL
-    divisions never compare equal.
+    NULL divisions never compare equal.
     """
     stores = live_stores(retail_store).select(FID, "division_id")
     return (stores.join(_live_facilities(facility), FID, "inner")
