@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Joins on (facility id, x) may reuse a partitioning on the facility id.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Ticket JSON with a repeated key parses, the last value winning.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming de-duplication state (one key per ticket) lives in RocksDB, off the heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
