@@ -90,6 +90,11 @@ def run_incremental_audit_load(spark: SparkSession, layout: LoadLayout,
                                as_of: dt.datetime | None = None, feed: str = feeds.FEED,
                                retention: int = feeds.RETAINED_ARCHIVE_FILES,
                                stop_after: str | None = None) -> LoadResult:
+    """Run one load of ``feed`` (steps in the module docstring); safe to retry after a failure.
+
+    A run that stages no record copies its new files to the archive and ends
+    without publishing, moving the cursor or pruning.
+    """
     cursors = cursor_table(spark, layout)
     row = feeds.cursor_lookup(cursors.read(), feed).first()
     cursor = row["uploaded_time"]
@@ -110,10 +115,9 @@ def run_incremental_audit_load(spark: SparkSession, layout: LoadLayout,
     plan = feeds.archive_plan(new_files, layout.archive)
     if staged_rows == 0:
         copy_files(plan)
-        empty = spark.createDataFrame([], AUDIT_DOCUMENT)
-        return LoadResult(empty, cursor, cursor, 0, plan,
-                          feeds.archive_retention(spark.createDataFrame([], listing.schema)
-                                                  .drop("file_header"), retention))
+        nothing = spark.createDataFrame([], AUDIT_DOCUMENT)
+        no_pruning = feeds.archive_retention(listing.limit(0), retention)
+        return LoadResult(nothing, cursor, cursor, 0, plan, no_pruning)
 
     docs = collection(spark, layout)
     docs.publish_batch(audit.price_audit_documents(staged, as_of), cursor)
