@@ -1,0 +1,122 @@
+"""Applying a ticket's column requests to the text of a job file.
+
+Three shapes of column list are edited, each only where it exists:
+
+* a Python list of quoted column names assigned to a name containing
+  ``columns`` (``selected_columns = df[[...]]`` or ``cols = [...]``): removed
+  names are dropped, missing added names are appended before the closing bracket;
+* the first ``SELECT ... FROM`` list of the file: items whose output name is
+  removed are dropped, missing added names are appended;
+* ``.withColumn("NAME", ...)`` lines: lines deriving a removed column are dropped.
+
+Names compare case-insensitively; text outside the edited lists is kept as is.
+The helper runs per file inside an Arrow-batched pandas UDF.
+"""
+
+from __future__ import annotations
+
+import re
+
+import pandas as pd
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
+
+_PY_LIST = re.compile(r"(\w*columns\w*\s*=\s*[^\n\[]*\[+)([^\]]*)(\]+)", re.IGNORECASE)
+_QUOTED = re.compile(r"""(['"])([^'"]+)\1""")
+_SELECT = re.compile(r"(\bselect\s+)(.+?)(\s+from\b)", re.IGNORECASE | re.DOTALL)
+_WITH_COLUMN = re.compile(r"""\.withColumn\(\s*(['"])([^'"]+)\1""")
+
+
+def _split_items(text: str) -> list[str]:
+    """Split a SELECT list on commas outside parentheses and quotes."""
+    items, depth, quote, start = [], 0, None, 0
+    for i, ch in enumerate(text):
+        if quote:
+            quote = None if ch == quote else quote
+        elif ch in "'\"":
+            quote = ch
+        elif ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            items.append(text[start:i])
+            start = i + 1
+    items.append(text[start:])
+    return items
+
+
+def _output_name(item: str) -> str:
+    """The column name a SELECT item produces: its alias, else its last identifier."""
+    words = re.findall(r"[A-Za-z_][A-Za-z0-9_]*", item)
+    return words[-1].lower() if words else ""
+
+
+def _edit_python_list(code: str, add: list[str], remove: set[str]) -> str:
+    match = _PY_LIST.search(code)
+    if not match:
+        return code
+    body = match.group(2)
+    lines = [line for line in body.split("\n")
+             if not any(n.lower() in remove for _, n in _QUOTED.findall(line))]
+    present = {n.lower() for line in lines for _, n in _QUOTED.findall(line)}
+    quote = (_QUOTED.search(body).group(1) if _QUOTED.search(body) else "'")
+    multiline = "\n" in body
+    new_body = "\n".join(lines)
+    for name in add:
+        if name.lower() in present:
+            continue
+        present.add(name.lower())
+        entry = f"{quote}{name}{quote}"
+        if multiline:
+            stripped = new_body.rstrip()
+            sep = "" if stripped.endswith(",") or stripped.endswith("[") or not stripped else ","
+            new_body = f"{stripped}{sep}\n    {entry},\n"
+        else:
+            stripped = new_body.strip()
+            new_body = f"{stripped}, {entry}" if stripped else entry
+    return code[:match.start(2)] + new_body + code[match.end(2):]
+
+
+def _edit_select(code: str, add: list[str], remove: set[str]) -> str:
+    match = _SELECT.search(code)
+    if not match:
+        return code
+    items = [item for item in _split_items(match.group(2))
+             if _output_name(item) not in remove]
+    present = {_output_name(item) for item in items}
+    for name in add:
+        if name.lower() not in present:
+            present.add(name.lower())
+            items.append(f" {name}" if items else name)
+    return code[:match.start(2)] + ",".join(items) + code[match.end(2):]
+
+
+def _drop_derived(code: str, remove: set[str]) -> str:
+    kept = [line for line in code.split("\n")
+            if not any(n.lower() in remove for _, n in _WITH_COLUMN.findall(line))]
+    return "\n".join(kept)
+
+
+def patch_source(content: str | None, add: list[str] | None,
+                 remove: list[str] | None) -> str | None:
+    """``content`` with the requested columns added to and removed from its lists."""
+    if content is None:
+        return None
+    add = [a for a in (add or []) if a]
+    removed = {r.lower() for r in (remove or []) if r}
+    if not add and not removed:
+        return content
+    code = _edit_python_list(content, add, removed)
+    code = _edit_select(code, add, removed)
+    if removed:
+        code = _drop_derived(code, removed)
+    return code
+
+
+@pandas_udf(StringType())
+def patch_source_udf(content: pd.Series, add: pd.Series, remove: pd.Series) -> pd.Series:
+    """Vectorised entry point: one patched text per (content, add list, remove list)."""
+    return pd.Series([patch_source(c, None if a is None else list(a),
+                                   None if r is None else list(r))
+                      for c, a, r in zip(content, add, remove)], dtype=object)

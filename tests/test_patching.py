@@ -1,0 +1,41 @@
+"""Column patches applied to small made-up job files, and the patch report over the tables."""
+
+from __future__ import annotations
+
+from pricedocs.functions.patching import patch_source
+from pricedocs.plans import tickets as plans
+
+# Made-up job sources for the tests.
+PY_SOURCE = """selected_columns = df[[
+    'ROG', 'PRICE_AREA',
+    'NEW_PRICE',
+    'SLOT_ID'
+]]
+df = df.withColumn("SLOT_ID", F.lit(1))
+df = df.withColumn("OTHER", F.lit(2))
+"""
+
+SQL_SOURCE = "SELECT a.ROG, coalesce(a.BANNER, '') AS BANNER, a.SLOT_ID\nFROM store a\n"
+
+
+def test_python_list_gets_added_and_loses_removed_columns():
+    out = patch_source(PY_SOURCE, ["NEXT_PRICE", "rog"], ["SLOT_ID"])
+    assert "'NEXT_PRICE'" in out and out.count("'ROG'") == 1
+    assert "SLOT_ID" not in out and 'withColumn("OTHER"' in out
+
+
+def test_sql_select_list_edited_by_output_name():
+    out = patch_source(SQL_SOURCE, ["QTY"], ["slot_id"])
+    assert out == "SELECT a.ROG, coalesce(a.BANNER, '') AS BANNER, QTY\nFROM store a\n"
+
+
+def test_no_request_keeps_text():
+    assert patch_source(SQL_SOURCE, [], []) == SQL_SOURCE
+    assert patch_source(None, ["A"], []) is None
+
+
+def test_patch_report_runs_over_tables(spark, sf_dir):
+    rows = plans.apply_column_patch(spark, sf_dir).collect()
+    routed = [r for r in plans.route_tickets(spark, sf_dir).collect() if r.name is not None]
+    assert len(rows) == len(routed)
+    assert all(r.patched_content is not None for r in rows)
