@@ -111,3 +111,12 @@ def test_error_log_appends(spark, folder):
     append_log(spark, log, "E", "boom")
     append_log(spark, log, "E", "again")
     assert sorted(r.message for r in read_log(spark, log).collect()) == ["again", "boom"]
+
+
+def test_feed_files_with_windows_line_ends(spark, folder):
+    # Made-up feed file written with CRLF line ends.
+    _gz(f"{folder}/w.gz", "ROG|PRICE_GROUP_ID|NEXT_PRICE_EFFECTIVE_DATE\r\n"
+        "MESA|G1|2026-03-01\r\nWEST|G2|2026-03-02\r\n")
+    rows = sorted(read_feed_files(spark, [f"{folder}/w.gz"]).collect(), key=lambda r: r.record_no)
+    assert [(r.rog, r.price_group_id, r.next_price_effective_date) for r in rows] == [
+        ("MESA", "G1", "2026-03-01"), ("WEST", "G2", "2026-03-02")]
