@@ -21,8 +21,8 @@ DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T].*)?$"
 
 
 def parse_double(text: Column) -> Column:
-    number = F.regexp_extract(text, NUMBER_PATTERN, 1)
-    return F.when(number != "", number.try_cast("double"))
+    # No match extracts '', which try_cast turns into NULL: one regex evaluation.
+    return F.regexp_extract(text, NUMBER_PATTERN, 1).try_cast("double")
 
 
 def parse_int(text: Column) -> Column:
@@ -31,8 +31,7 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    day = F.regexp_extract(text, DATE_PATTERN, 1)
-    return F.when(day != "", day.try_cast("date"))
+    return F.regexp_extract(text, DATE_PATTERN, 1).try_cast("date")
 
 
 PARSERS = {
@@ -53,9 +52,9 @@ EXTRACTORS = {
 }
 CASTS = {
     "string": lambda c: c,
-    "double": lambda c: F.when(c != "", c.try_cast("double")),
-    "int": lambda c: F.when(c != "", c.try_cast("double").try_cast("int")),
-    "date": lambda c: F.when(c != "", c.try_cast("date")),
+    "double": lambda c: c.try_cast("double"),
+    "int": lambda c: c.try_cast("double").try_cast("int"),
+    "date": lambda c: c.try_cast("date"),
 }
 
 
