@@ -172,14 +172,15 @@ def price_audit_documents(staged: DataFrame, as_of: dt.datetime | None = None) -
     return keyed_records(staged, as_of).select(*_document(events))
 
 
-def price_audit_documents_from_text(records: DataFrame,
-                                    as_of: dt.datetime | None = None) -> DataFrame:
-    """The same documents straight from text records (lower-case fields).
+def keyed_from_text(records: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """Typed records with a complete key, hash-partitioned on the key, from text records.
 
     Only the three key fields are typed before the shuffle on the key; every
     other field is typed after it, in the key's partitions. The typing work is
     then spread over the shuffle partitions whatever the input file layout,
-    and the window reuses the shuffle's partitioning.
+    and a window or aggregate on the key reuses the shuffle's partitioning.
+    Suited to operators that keep every row of a key (event lists); counts are
+    better served by map-side partial aggregation over typed rows.
     """
     area = PARSERS["int"](F.col("price_area"))
     keyed = (records
@@ -190,13 +191,19 @@ def price_audit_documents_from_text(records: DataFrame,
              .repartition(*KEY))
     others = [(name, kind) for name, kind in FEED_COLUMNS
               if name not in ("PRICE_GROUP_ID", "EXPORT_TIME_STAMP")]
+    keep = [*KEY, "file_name", "record_no"]
     typed = type_feed_records(
-        keyed.select(*KEY, *[F.col(name.lower()) for name, _ in others]),
-        keep=KEY, columns=others)
+        keyed.select(*keep, *[F.col(name.lower()) for name, _ in others]),
+        keep=keep, columns=others)
+    return typed.withColumn("createdTimestamp", load_timestamp(as_of))
+
+
+def price_audit_documents_from_text(records: DataFrame,
+                                    as_of: dt.datetime | None = None) -> DataFrame:
+    """The same documents as ``price_audit_documents``, straight from text records."""
     by_key = Window.partitionBy(*KEY)
     events = sorted_event_list(F.collect_list(_event_sort_struct()).over(by_key))
-    return (typed.withColumn("createdTimestamp", load_timestamp(as_of))
-            .select(*_document(events)))
+    return keyed_from_text(records, as_of).select(*_document(events))
 
 
 def collect_audit_events(staged: DataFrame) -> DataFrame:
@@ -214,7 +221,16 @@ def audit_documents_one_per_key(staged: DataFrame, as_of: dt.datetime | None = N
     The latest record is the greatest (MSGSEQNBR, file_name, record_no), NULL
     sequence numbers lowest.
     """
-    rows = _keyed_with_sequence(staged, as_of)
+    return _one_per_key(_keyed_with_sequence(staged, as_of))
+
+
+def audit_documents_one_per_key_from_text(records: DataFrame,
+                                          as_of: dt.datetime | None = None) -> DataFrame:
+    """The same documents as ``audit_documents_one_per_key``, straight from text records."""
+    return _one_per_key(keyed_from_text(records, as_of))
+
+
+def _one_per_key(rows: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*[F.col(src).alias(name) for name, src in SCALAR_FIELDS]),
                       F.struct("MSGSEQNBR", "file_name", "record_no"))
     grouped = rows.groupBy(*KEY).agg(

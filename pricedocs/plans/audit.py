@@ -37,7 +37,7 @@ def price_audit_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_documents_one_per_key(spark: SparkSession, base: str) -> DataFrame:
-    return audit.audit_documents_one_per_key(staged(spark, base), DEFAULT_AS_OF)
+    return audit.audit_documents_one_per_key_from_text(records(spark, base), DEFAULT_AS_OF)
 
 
 def audit_document_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -108,6 +108,9 @@ def test_window_and_aggregate_event_lists_agree(spark, sf_dir):
 def test_documents_from_text_equal_documents_from_staging(spark, data_dir):
     for folder in ("sf0.01", "odd"):
         base = f"{data_dir}/{folder}"
-        a = audit.price_audit_documents_from_text(plans.records(spark, base))
-        b = audit.price_audit_documents(plans.staged(spark, base))
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        for from_text, from_staging in (
+                (audit.price_audit_documents_from_text, audit.price_audit_documents),
+                (audit.audit_documents_one_per_key_from_text, audit.audit_documents_one_per_key)):
+            a = from_text(plans.records(spark, base))
+            b = from_staging(plans.staged(spark, base))
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
