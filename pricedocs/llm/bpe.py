@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import pandas as pd
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The published split pattern of the rank files: each match is encoded on its own.
@@ -196,3 +196,23 @@ def decode(ids: Column, rank_lines: Broadcast) -> Column:
             yield pd.Series([vocabulary.decode(r.tolist()) for r in rows], dtype=object)
 
     return decoded(ids)
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of what they decode to."""
+    ranks = load_ranks(spark)
+    ids = F.col("ids")
+    return (spark.read.parquet(f"{sf_dir}/documents.parquet")
+            .select("doc_id", encode(F.col("text"), ranks).alias("ids"))
+            .select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("ids_sha256"),
+                    F.sha2(decode(ids, ranks), 256).alias("decoded_sha256")))
+
+
+def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of each row's text, their number, and whether they decode to that text."""
+    ranks = load_ranks(spark)
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return (docs.select("doc_id", "text", encode(F.col("text"), ranks).alias("token_ids"))
+            .select("doc_id", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"),
+                    (decode(F.col("token_ids"), ranks) == text).alias("decodes_back")))

@@ -76,5 +76,6 @@ def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame
     return without_boilerplate(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
-def line_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def with_lines_deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The rows of ``docs`` without their sources' boilerplate lines."""
     return without_boilerplate(spark, docs)
