@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,6 +213,18 @@ def _low(words: np.ndarray) -> np.ndarray:
     return (words & np.uint64(0xFFFF)).astype(np.int64)
 
 
+def _matches(text: Column, index: Broadcast) -> Column:
+    @F.pandas_udf("array<struct<item_id:bigint,start_word:int,end_word:int,edits:int>>")
+    def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        names = ("item_id", "start_word", "end_word", "edits")
+        for texts in batches:
+            found = index.value.search([t or "" for t in texts])
+            yield pd.Series([[dict(zip(names, match, strict=True)) for match in row] for row in found],
+                            dtype=object)
+
+    return matches(text)
+
+
 def benchmark_matches(text: Column, benchmark: DataFrame, most_edits: float = MOST_EDITS) -> list[Column]:
     """Columns that list a text's benchmark passages, one per index of ITEMS_PER_INDEX items."""
     spark = benchmark.sparkSession
@@ -220,17 +233,8 @@ def benchmark_matches(text: Column, benchmark: DataFrame, most_edits: float = MO
     columns = []
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        index = spark.sparkContext.broadcast(
-            PassageIndex(sorted((r.item_id if r.item_id is not None else -1, r.text) for r in rows), most_edits))
-
-        @F.pandas_udf("array<struct<item_id:bigint,start_word:int,end_word:int,edits:int>>")
-        def matches(batches: Iterator[pd.Series], index=index) -> Iterator[pd.Series]:
-            for texts in batches:
-                rows = index.value.search([t or "" for t in texts])
-                yield pd.Series([[dict(zip(("item_id", "start_word", "end_word", "edits"), m)) for m in row]
-                                 for row in rows], dtype=object)
-
-        columns.append(matches(text))
+        columns.append(_matches(text, spark.sparkContext.broadcast(PassageIndex(
+            sorted((r.item_id if r.item_id is not None else -1, r.text) for r in rows), most_edits))))
     return columns
 
 
