@@ -23,6 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedocs.llm.batches import prepare_session
+
 # The published split pattern of the rank files: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -169,6 +171,7 @@ def load_ranks(spark: SparkSession, path: str | None = None) -> Broadcast:
 
     ``path`` defaults to the multilingual ranks in the folder that TOKENIZER_DIR names.
     """
+    prepare_session(spark)
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     with open(path, "rb") as file:
         return spark.sparkContext.broadcast(file.read())

@@ -26,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedocs.llm.batches import prepare_session
 from pricedocs.llm.hashing import ASCII_LOWER, mix, word_hashes
 
 # Edits, in words, that a copy may have for each word of the item.
@@ -228,6 +229,7 @@ def _matches(text: Column, index: Broadcast) -> Column:
 def benchmark_matches(text: Column, benchmark: DataFrame, most_edits: float = MOST_EDITS) -> list[Column]:
     """Columns that list a text's benchmark passages, one per index of ITEMS_PER_INDEX items."""
     spark = benchmark.sparkSession
+    prepare_session(spark)
     items = benchmark.select("item_id", "text").filter(F.col("text").isNotNull())
     parts = max(1, -(-items.count() // ITEMS_PER_INDEX))
     columns = []

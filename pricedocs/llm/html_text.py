@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricedocs.llm.batches import prepare_session
 from pricedocs.llm.urls import host_of
-from pricedocs.session import work_root
 
 # Up to this many hosts, some kilobytes each at most, wrappers are sent to every executor.
 SMALL_HOST_COUNT = 5_000
@@ -224,7 +224,7 @@ def _loaded(wrapper: str, pages: int) -> Wrapper:
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """Every page's id, URL and main text."""
-    work_root(pages.sparkSession)
+    prepare_session(pages.sparkSession)
     wrappers = site_wrappers(pages).checkpoint()
     if wrappers.count() <= SMALL_HOST_COUNT:
         wrappers = F.broadcast(wrappers)

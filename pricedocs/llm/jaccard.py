@@ -28,9 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
+from pricedocs.llm.batches import prepare_session
 from pricedocs.llm.components import connected_components
 from pricedocs.llm.hashing import ASCII_LOWER, mix, shingle_hashes, word_hashes
-from pricedocs.session import work_root
 
 SHINGLE_WORDS = 4
 LEAST_PERCENT = 85
@@ -197,7 +197,7 @@ def similar_sets(spark: SparkSession, documents: DataFrame) -> tuple[DataFrame,
     The first table has the columns doc_id, set_id and n_shingles, one row per document; the
     second set_id and component_id.
     """
-    work_root(spark)
+    prepare_session(spark)
     rows = (documents.select("doc_id", described("text").alias("own"))
             .select("doc_id", "own.*").checkpoint())
     sets = (rows.filter("set_id IS NOT NULL").groupBy("set_id")

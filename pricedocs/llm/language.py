@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from pricedocs.llm.batches import prepare_session
+
 # Families of widely written languages by ISO 639-1 code; any other code is its own family.
 FAMILIES = {
     "germanic": "af da de en is lb nb nl nn no sv yi",
@@ -106,6 +108,7 @@ def fit_language_model(documents: DataFrame, may_learn: Column,
     The sample depends on the ids alone, so a rerun learns the same model. Returns None
     if there is nothing to learn from.
     """
+    prepare_session(documents.sparkSession)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (documents.filter(may_learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
               .select("doc_id", "lang")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from pricedocs.llm.batches import prepare_session
 from pricedocs.llm.hashing import word_hashes
 
 BUCKETS = 1 << 18
@@ -109,6 +110,7 @@ def _terms(texts: pd.Series) -> pd.Series:
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, may_learn: Column,
                        per_label: int = SAMPLE_PER_LABEL) -> FactorizationMachine | None:
     """Learn from at most ``per_label`` texts of each kind that ``may_learn`` allows."""
+    prepare_session(documents.sparkSession)
     known = (labels.filter(may_learn & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     chosen = None
