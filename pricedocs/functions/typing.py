@@ -17,7 +17,7 @@ from pricedocs.schemas import FEED_COLUMNS
 NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # A calendar date yyyy-mm-dd, alone or followed by a blank or 'T' and a time.
-DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T].*)?$"
+DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[ T]+[0-9]{1,2}:[0-9]{2}[0-9:.,]*[ ]*(?:Z|[+-][0-9:]+)?)?$"
 
 
 def parse_double(text: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricedocs.functions.columns import concat_lenient, load_timestamp
@@ -159,17 +159,9 @@ def audit_id() -> Column:
                     F.col("EXPORT_TIME_STAMP").alias("exportTimeStamp"))
 
 
-def _document(events: Column) -> list[Column]:
-    return ([audit_id().alias("_id")]
-            + [F.col(src).alias(name) for name, src in SCALAR_FIELDS]
-            + [events.alias("auditEvents"), F.col("createdTimestamp")])
-
-
 def price_audit_documents(staged: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """One document per keyed record, nesting every event of its key."""
-    by_key = Window.partitionBy(*KEY)
-    events = sorted_event_list(F.collect_list(_event_sort_struct()).over(by_key))
-    return keyed_records(staged, as_of).select(*_document(events))
+    return _one_per_record(keyed_records(staged, as_of))
 
 
 def keyed_from_text(records: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -201,9 +193,19 @@ def keyed_from_text(records: DataFrame, as_of: dt.datetime | None = None) -> Dat
 def price_audit_documents_from_text(records: DataFrame,
                                     as_of: dt.datetime | None = None) -> DataFrame:
     """The same documents as ``price_audit_documents``, straight from text records."""
-    by_key = Window.partitionBy(*KEY)
-    events = sorted_event_list(F.collect_list(_event_sort_struct()).over(by_key))
-    return keyed_from_text(records, as_of).select(*_document(events))
+    return _one_per_record(keyed_from_text(records, as_of))
+
+
+def _one_per_record(rows: DataFrame) -> DataFrame:
+    """Sort each key's events once, then repeat the list for every record of the key."""
+    own = F.struct(*[F.col(src).alias(name) for name, src in SCALAR_FIELDS])
+    keys = rows.groupBy(*KEY).agg(
+        sorted_event_list(F.collect_list(_event_sort_struct())).alias("auditEvents"),
+        F.collect_list(own).alias("records"), F.first("createdTimestamp").alias("createdTimestamp"))
+    documents = keys.select(*KEY, "auditEvents", "createdTimestamp", F.explode("records").alias("record"))
+    return documents.select(audit_id().alias("_id"),
+                            *[F.col(f"record.{name}").alias(name) for name, _ in SCALAR_FIELDS],
+                            "auditEvents", "createdTimestamp")
 
 
 def collect_audit_events(staged: DataFrame) -> DataFrame:

@@ -4,20 +4,20 @@
 other statements build on it. Used by the tests to check the DataFrame plans.
 """
 
-from pricedocs.functions.typing import DATE_PATTERN, NUMBER_PATTERN
-from pricedocs.operators.price_area_sql import PRICE_AREA_DOCUMENTS_SQL
 from pricedocs.schemas import FEED_COLUMNS
 
 
 def _typed_expr(name: str, kind: str) -> str:
     src = name.lower()
-    number = f"TRY_CAST(NULLIF(regexp_extract({src}, '{NUMBER_PATTERN}', 1), '') AS DOUBLE)"
+    digits = r"[-+]?(\d+(\.\d*)?|\.\d+)([eE][-+]?\d+)?"
+    number = f"CASE WHEN regexp_full_match(trim({src}), '{digits}') THEN TRY_CAST(trim({src}) AS DOUBLE) END"
     if kind == "double":
         return number
     if kind == "int":
         return f"TRY_CAST(trunc({number}) AS INTEGER)"
     if kind == "date":
-        return f"TRY_CAST(NULLIF(regexp_extract({src}, '{DATE_PATTERN}', 1), '') AS DATE)"
+        day = r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d.*)?"
+        return f"CASE WHEN regexp_full_match({src}, '{day}') THEN TRY_CAST(left({src}, 10) AS DATE) END"
     return src
 
 
@@ -141,16 +141,6 @@ HAVING count(*) > 1
 """
 
 
-AUDIT_PRICE_AREA_RECONCILIATION_SQL = f"""
-WITH audit_ids AS (
-  SELECT priceAreaId, count(*) AS audit_documents FROM ({KEYED_SQL}) GROUP BY priceAreaId),
-area_ids AS (SELECT DISTINCT _id.priceAreaId AS priceAreaId FROM ({PRICE_AREA_DOCUMENTS_SQL}))
-SELECT a.priceAreaId, a.audit_documents,
-       EXISTS (SELECT 1 FROM area_ids p WHERE p.priceAreaId = a.priceAreaId)
-         AS has_price_area_document
-FROM audit_ids a
-"""
-
 AUDIT_KEYS_ACROSS_FILES_SQL = f"""
 SELECT priceAreaId, PRICE_GROUP_ID AS priceGroupId, EXPORT_TIME_STAMP AS exportTimeStamp,
        count(DISTINCT file_name) AS files, count(*) AS records

@@ -132,7 +132,7 @@ def archive_retention(listing: DataFrame, keep: int = RETAINED_ARCHIVE_FILES) ->
 def feed_file_stamps(listing: DataFrame) -> DataFrame:
     """Feed files per stamp day: count, empty ones, first and last stamp."""
     files = feed_files(listing)
-    digits = F.col("stamp").cast("string")
+    digits = F.lpad(F.col("stamp").cast("string"), 14, "0")
     day = F.concat_ws("-", F.substring(digits, 1, 4), F.substring(digits, 5, 2),
                       F.substring(digits, 7, 2)).try_cast("date")
     empty = (F.col("size_bytes") == 0) | F.col("file_header").isNull()

@@ -12,6 +12,7 @@ from pricedocs.operators import audit
 from pricedocs.plans.price_area import DEFAULT_AS_OF, build_documents
 from pricedocs.schemas import AUDIT_DOCUMENT
 from pricedocs.session import new_work_dir
+from pricedocs.sinks.collection import BatchedCollection
 from pricedocs.sinks.tables import VersionedTable
 from pricedocs.sources.tables import read_table
 
@@ -33,7 +34,12 @@ def audit_projection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_audit_documents(spark: SparkSession, base: str) -> DataFrame:
-    return audit.price_audit_documents_from_text(records(spark, base), DEFAULT_AS_OF)
+    """Documents appended to an audit collection as one batch, then read back."""
+    collection = BatchedCollection(spark, f"{new_work_dir(spark, 'audit-documents')}/collection",
+                                   AUDIT_DOCUMENT)
+    collection.publish_batch(
+        audit.price_audit_documents_from_text(records(spark, base), DEFAULT_AS_OF), 0)
+    return collection.read_batch(0)
 
 
 def audit_documents_one_per_key(spark: SparkSession, base: str) -> DataFrame:
@@ -44,7 +50,7 @@ def audit_document_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Documents written into a collection keyed by `_id`, then read back."""
     collection = VersionedTable(spark, f"{new_work_dir(spark, 'audit-upsert')}/collection",
                                 schema=AUDIT_DOCUMENT)
-    documents = audit.price_audit_documents(staged(spark, base), DEFAULT_AS_OF)
+    documents = audit.audit_documents_one_per_key_from_text(records(spark, base), DEFAULT_AS_OF)
     collection.publish(audit.upsert_by_id(collection.read(), documents))
     return collection.read()
 

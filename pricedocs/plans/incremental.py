@@ -130,5 +130,4 @@ def run_incremental_audit_load(spark: SparkSession, layout: LoadLayout,
     cursors.publish(feeds.advance_cursor(cursors.read(), next_stamp, staged_rows, feed))
     retention_plan = feeds.archive_retention(
         list_folder(spark, layout.archive, feeds.ARCHIVE), retention)
-    published = docs.read().where(F.col("batch_id") == cursor).drop("batch_id")
-    return LoadResult(published, cursor, next_stamp, staged_rows, plan, retention_plan)
+    return LoadResult(docs.read_batch(cursor), cursor, next_stamp, staged_rows, plan, retention_plan)

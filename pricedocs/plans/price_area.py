@@ -31,33 +31,31 @@ def _tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return read_tables(spark, base, LOCATION_TABLES)
 
 
-def build_documents(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return price_area.price_area_documents(locations.price_area_extract(_tables(spark, base), as_of))
+def build_documents(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
+                    tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Documents from the tables under ``base``; those in ``tables`` take their place."""
+    return price_area.price_area_documents(
+        locations.price_area_extract(_tables(spark, base) | (tables or {}), as_of))
 
 
 def run_price_area_job(spark: SparkSession, base: str, collection_root: str, error_log: str,
                        as_of: dt.datetime | None = None, fmt: str = "parquet",
-                       options: dict | None = None) -> str:
+                       options: dict | None = None,
+                       tables: dict[str, DataFrame] | None = None) -> str:
     """Publish a full price-area snapshot; returns the published version id.
 
     Any failure (unreadable table, write error) appends one ('E', message) row
     to ``error_log`` and is re-raised. Readers keep seeing the previous version.
     """
     try:
-        documents = build_documents(spark, base, as_of)
+        documents = build_documents(spark, base, as_of, tables)
         collection = VersionedTable(spark, collection_root, fmt, PRICE_AREA_DOCUMENT, options)
         return collection.publish(documents)
     except Exception as exc:
-        append_log(spark, error_log, "E", failure_message(exc))
+        append_log(spark, error_log, "E", str(exc) or type(exc).__name__)
         raise
 
 
-def failure_message(exc: BaseException, limit: int = 2000) -> str:
-    """First line of the failure, without the JVM stack trace."""
-    lines = [line for line in str(exc).splitlines() if line.strip()]
-    return (lines[0] if lines else type(exc).__name__)[:limit]
-
-
 def read_collection(spark: SparkSession, collection_root: str, fmt: str = "parquet",
                     options: dict | None = None) -> DataFrame:
     return VersionedTable(spark, collection_root, fmt, PRICE_AREA_DOCUMENT, options).read()

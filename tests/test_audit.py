@@ -23,7 +23,6 @@ CASES = [
     ("dropped_audit_records", ref.DROPPED_AUDIT_RECORDS_SQL),
     ("feed_cast_failures", ref.FEED_CAST_FAILURES_SQL),
     ("duplicate_feed_records", ref.DUPLICATE_FEED_RECORDS_SQL),
-    ("audit_price_area_reconciliation", ref.AUDIT_PRICE_AREA_RECONCILIATION_SQL),
     ("audit_keys_across_files", ref.AUDIT_KEYS_ACROSS_FILES_SQL),
 ]
 

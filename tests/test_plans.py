@@ -34,9 +34,9 @@ def test_feed_typing_stays_in_the_jvm(spark, sf_dir):
 
 
 def test_audit_documents_shuffle_once_on_the_key(spark, sf_dir):
-    plan = _plan(audit_plans.price_audit_documents(spark, sf_dir))
+    plan = _plan(audit.price_audit_documents_from_text(audit_plans.records(spark, sf_dir)))
     assert len(re.findall(r"[-+:] *Exchange \(\d+\)", plan)) == 1
-    assert "Window" in plan and "EvalPython" not in plan
+    assert "Window" not in plan and "EvalPython" not in plan
 
 
 def test_price_area_documents_read_only_needed_columns(spark, sf_dir):

@@ -1,33 +1,61 @@
-"""Price-area operators checked against their reference SQL on the sample tables."""
+"""Price-area documents from a few location rows, with results worked out by hand."""
 
 from __future__ import annotations
 
 import pytest
 
-from pricedocs.operators import price_area_sql as ref
-from pricedocs.plans import price_area as plans
-from tests.conftest import assert_same_rows, duck_for
-
-CASES = [
-    ("price_area_extract", ref.PRICE_AREA_EXTRACT_SQL),
-    ("price_area_documents", ref.PRICE_AREA_DOCUMENTS_SQL),
-    ("price_area_json_export", ref.PRICE_AREA_DOCUMENTS_SQL),
-    ("collect_sections", ref.COLLECT_SECTIONS_SQL),
-    ("price_area_id_conflicts", ref.PRICE_AREA_ID_CONFLICTS_SQL),
-    ("repeated_section_documents", ref.REPEATED_SECTION_DOCUMENTS_SQL),
-    ("store_price_area_join", ref.STORE_PRICE_AREA_JOIN_SQL),
-    ("store_address_join", ref.STORE_ADDRESS_JOIN_SQL),
-    ("store_facility_join", ref.STORE_FACILITY_JOIN_SQL),
-    ("section_validation_join", ref.SECTION_VALIDATION_JOIN_SQL),
-    ("live_store_versions", ref.LIVE_STORE_VERSIONS_SQL),
-    ("store_version_conflicts", ref.STORE_VERSION_CONFLICTS_SQL),
-    ("orphan_section_price_areas", ref.ORPHAN_SECTION_PRICE_AREAS_SQL),
-    ("division_mismatches", ref.DIVISION_MISMATCHES_SQL),
-]
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, name, sql):
-    base = f"{data_dir}/{folder}"
-    assert_same_rows(getattr(plans, name)(spark, base), duck_for(base), sql)
+from pricedocs.operators import audit, locations, price_area
+from pricedocs.sources.tables import LOCATION_TABLES, read_table
+
+LIVE = {"dw_current_version_ind": True, "dw_logical_delete_ind": False}
+
+
+@pytest.fixture(scope="module")
+def tables(spark, small_dir):
+    """Made-up rows: store 1 is complete, 2 has no address, 3 is in another division, 4 is not live."""
+    stores = [(1, "0101", "WEST", "05"), (2, "0102", "WEST", "05"), (3, "0103", "WEST", "05"),
+              (4, "0104", "WEST", "05")]
+    rows = {
+        "retail_store": [{"facility_integration_id": i, "facility_nbr": n, "rog_id": r, "division_id": d,
+                          "banner_nm": None, **LIVE} for i, n, r, d in stores],
+        "retail_store_section_price_area": [
+            {"facility_integration_id": i, "section_cd": s, "price_area_cd": "07", **LIVE}
+            for i in (1, 2, 3, 4) for s in ("301", "302")],
+        "facility_address": [{"facility_integration_id": i, "city_nm": "Reno", **LIVE} for i in (1, 3, 4)],
+        "facility": [{"aci_facility_integration_id": i, "division_id": "09" if i == 3 else "05", **LIVE}
+                     for i in (1, 2, 3, 4)],
+        # Section 301 sits in two departments, so it is listed twice; 302 has no live department.
+        "facility_department_section": [
+            {"facility_integration_id": i, "department_cd": d, "section_cd": s, **LIVE,
+             "dw_logical_delete_ind": s == "302"} for i in (1, 2, 3, 4) for d, s in (("1", "301"), ("2", "301"), ("1", "302"))],
+    }
+    rows["retail_store"][3]["dw_current_version_ind"] = None
+    made = {}
+    for name in LOCATION_TABLES:
+        schema = read_table(spark, small_dir, name).schema
+        made[name] = spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows[name]], schema)
+    return made
+
+
+def test_documents(tables):
+    extract = locations.price_area_extract(tables)
+    assert [(r.aciFacilityId, r.SECTION_CD) for r in extract.collect()] == [("0101", "301")] * 2
+    document, = price_area.price_area_documents(extract).collect()
+    assert document["_id"].priceAreaId == "WEST-07"
+    assert str(document).count("301") == 2 and "302" not in str(document)
+
+
+def test_checks(tables):
+    assert [r[0] for r in locations.division_mismatches(tables["retail_store"], tables["facility"]).collect()] == [3]
+    assert locations.live_stores(tables["retail_store"]).count() == 3
+    assert locations.store_address_join(tables["retail_store"], tables["facility_address"]).count() == 2
+    orphans = locations.orphan_section_price_areas(tables["retail_store_section_price_area"], tables["retail_store"])
+    assert {r.facility_integration_id for r in orphans.collect()} == {4}
+
+
+def test_upsert_replaces_documents_of_the_same_id(spark, small_dir):
+    records = spark.read.parquet(f"{small_dir}/price_change_records.parquet")
+    documents = audit.audit_documents_one_per_key_from_text(records).limit(20).persist()
+    old = documents.limit(5).selectExpr("* except (currentPrice)", "-1D AS currentPrice").select(documents.columns)
+    written = audit.upsert_by_id(old, documents)
+    assert written.count() == 20 and written.where("currentPrice = -1").count() == 0

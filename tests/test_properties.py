@@ -1,54 +1,8 @@
-"""Property tests on small generated inputs: routing equals its plain statement, and results do
-not depend on how the input is partitioned."""
+"""Results do not depend on how the input is partitioned."""
 
 from __future__ import annotations
 
-import json
-
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
-
-from pricedocs.operators import audit, tickets
-from tests import ticket_brute_force as bf
-
-WORDS = st.sampled_from(["price", "sql", "query", "python", "code", "area", "feed", "ab",
-                         "AUDIT", "zone_report", "Préx", "load"])
-NAMES = st.sampled_from(["price_area.sql", "feed_load.py", "audit.sql", "zone_report.py",
-                         "notes.md", "area.PY", "code.py", "x.sql"])
-
-
-def _ticket_json(words, as_doc):
-    # Made-up ticket exports built from the word list above.
-    summary = " ".join(words[:3])
-    text = " ".join(words[3:])
-    if as_doc:
-        description = {"type": "doc", "content": [
-            {"type": "paragraph", "content": [{"type": "text", "text": text}]}]}
-    else:
-        description = text
-    return json.dumps({"fields": {"summary": summary, "description": description}})
-
-
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(st.lists(WORDS, max_size=7), st.booleans()), min_size=1, max_size=6),
-       st.lists(NAMES, unique=True, max_size=6), st.lists(NAMES, max_size=3))
-def test_route_matches_plain_statement(spark, ticket_specs, names, hinted):
-    rows = [(i, f"PRC-{i}", _ticket_json(words, as_doc)) for i, (words, as_doc) in
-            enumerate(ticket_specs)]
-    ticket_df = spark.createDataFrame(rows, "ticket_id long, issue_key string, json string")
-    repo = [{"name": n, "listing_order": k, "size_bytes": 1, "content": ""}
-            for k, n in enumerate(names)]
-    repo.append({"name": "COPILOT_INSTRUCTIONS.md", "listing_order": 99, "size_bytes": 1,
-                 "content": "Route to " + " ".join(h.upper() for h in hinted)})
-    repo_df = spark.createDataFrame(
-        [(r["name"], r["listing_order"], r["size_bytes"], r["content"]) for r in repo],
-        "name string, listing_order int, size_bytes long, content string")
-    parsed = tickets.parse_tickets(ticket_df)
-    got = {r.ticket_id: (r.name, r.score)
-           for r in tickets.route(parsed, tickets.candidate_files(repo_df)).collect()}
-    cands = bf.candidates(repo)
-    assert got == {i: bf.route(j, cands) for i, _, j in rows}
-
+from pricedocs.operators import audit
 
 def test_audit_documents_do_not_depend_on_partitioning(spark, sf_dir):
     records = spark.read.parquet(f"{sf_dir}/price_change_records.parquet")

@@ -120,3 +120,38 @@ def test_feed_files_with_windows_line_ends(spark, folder):
     rows = sorted(read_feed_files(spark, [f"{folder}/w.gz"]).collect(), key=lambda r: r.record_no)
     assert [(r.rog, r.price_group_id, r.next_price_effective_date) for r in rows] == [
         ("MESA", "G1", "2026-03-01"), ("WEST", "G2", "2026-03-02")]
+
+
+def test_archive_copy_of_the_same_size_is_compared_by_content(tmp_path):
+    from pricedocs.sinks.files import copy_file
+    source, archived = tmp_path / "feed", tmp_path / "archive" / "feed"
+    archived.parent.mkdir()
+    source.write_bytes(b"new")
+    archived.write_bytes(b"old")
+    assert copy_file(str(source), str(archived)) and not copy_file(str(source), str(archived))
+    assert archived.read_bytes() == b"new"
+    assert sorted(p.read_bytes() for p in archived.parent.iterdir()) == [b"new", b"old"]
+
+
+def test_hidden_and_wide_feed_files_load(spark, tmp_path):
+    import gzip
+
+    from pricedocs.sources.feed_files import read_feed_files
+    # Made-up feed files: one that Spark's readers would skip, one with 100 columns.
+    names = ["_chgaudit_exp_20260101000000.gz", "pchgaudit_exp_20260102000000.gz"]
+    wide = [f"X{i}" for i in range(99)] + ["USER_ID"]
+    for name, header in zip(names, (["USER_ID"], wide)):
+        with gzip.open(tmp_path / name, "wt") as file:
+            file.write("|".join(header) + "\n" + "|".join(["a"] * len(header)) + "\n")
+    rows = read_feed_files(spark, [str(tmp_path / name) for name in names]).collect()
+    assert sorted((r.file_name, r.user_id) for r in rows) == [(name, "a") for name in names]
+
+
+def test_streams_with_other_checkpoints_keep_their_batches_apart(spark, tmp_path):
+    from pricedocs.sinks.collection import stream_batch_id
+    ids = []
+    for name in ("one", "two"):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "metadata").write_text(f'{{"id":"{name}"}}')
+        ids += [stream_batch_id(spark, str(tmp_path / name), 0), stream_batch_id(spark, str(tmp_path / name), 0)]
+    assert ids[0] == ids[1] != ids[2] == ids[3]

@@ -13,7 +13,7 @@ from pricedocs.functions.typing import type_feed_records
 from pricedocs.schemas import FEED_TEXT
 
 NUMBER = re.compile(r"[ \t]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t]*")
-DATE = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T].*)?", re.DOTALL)
+DATE = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]+[0-9]{1,2}:[0-9]{2}[0-9:.,]*[ ]*(?:Z|[+-][0-9:]+)?)?")
 
 
 def expected_double(text):
