@@ -99,13 +99,12 @@ def cells(values: np.ndarray) -> np.ndarray:
                           StructField("point", ArrayType(IntegerType()))]))
 def described(texts: pd.Series) -> pd.DataFrame:
     """Id, size and count vector of each text's set; the id is null for an empty set."""
-    rows = []
-    for text in texts:
-        values = shingles(text)
-        rows.append((_set_id(values) if len(values) else None, len(values),
-                     np.diff(_grouped(values, DIMENSIONS)).astype(np.int32)))
-    frame = pd.DataFrame(rows, columns=["set_id", "n_shingles", "point"])
-    return frame.astype({"set_id": "Int64"})
+    sets = [shingles(text) for text in texts]
+    # A nullable integer column: as floats, ids beside a null would lose their last bits.
+    return pd.DataFrame({
+        "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], dtype="Int64"),
+        "n_shingles": [len(s) for s in sets],
+        "point": pd.Series([np.diff(_grouped(s, DIMENSIONS)).astype(np.int32) for s in sets], dtype=object)})
 
 
 @F.pandas_udf(StructType([StructField("set_id", LongType()), StructField("cells", ArrayType(LongType()))]))
