@@ -29,8 +29,8 @@ from pricedocs.llm.batches import prepare_session
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Pieces, and prefixes of pieces, that a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 600_000
-REMEMBERED_PREFIXES = 1_500_000
+REMEMBERED_PIECES = 400_000
+REMEMBERED_PREFIXES = 700_000
 # Longer pieces get a table of their own, so that memory stays in proportion to the text.
 SHORT_PIECE = 48
 
