@@ -25,7 +25,7 @@ from pricedocs.llm.hashing import word_hashes
 BUCKETS = 1 << 18
 PREFIX_BYTES = (4, 5, 6, 8)
 # Labelled texts of each kind: the bound of what the machine is fitted on.
-SAMPLE_PER_LABEL = 6000
+SAMPLE_PER_LABEL = 4000
 FACTORS = 4
 # Chi-squared statistic that a term must reach to be kept.
 LEAST_DEPENDENCE = 12.0
