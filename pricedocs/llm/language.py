@@ -37,6 +37,8 @@ UNKNOWN = "und"
 FEATURES = 2048
 # Training texts per language: the bound of what the machines are fitted on.
 SAMPLE_PER_LANGUAGE = 400
+# Fitting is many short passes over that small sample, so it lies in few partitions.
+SAMPLE_PARTITIONS = 4
 
 # Every byte of ASCII that is no letter separates words.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -126,7 +128,7 @@ def fit_language_model(documents: DataFrame, may_learn: Column,
               .join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
               .select("lang", family[F.col("lang")].alias("family"),
                       array_to_vector(_frequencies("text")).alias("features"))
-              .persist())
+              .repartition(SAMPLE_PARTITIONS).persist())
     try:
         present = {r.lang for r in sample.select("lang").distinct().collect()}
         families = {f: [x for x in langs if x in present] for f, langs in families.items()}
