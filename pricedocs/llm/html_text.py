@@ -1,14 +1,15 @@
 """Main text of web pages by site wrappers: union-free regular expressions of their markup.
 
 Pages of one host come from one template. Reading a page as a sequence of block tags and texts
-and folding neighbouring repeats gives a first wrapper, such as ``article h1 # (p #)+ /article``.
+and folding neighbouring repeats gives a first wrapper, such as ``article h1 #main (p #main)+ /article``.
 Aligning it with the host's next page resolves each mismatch: what one side lacks becomes
 optional, and a group met again becomes repeated. Texts that are the same on every page belong to
 the template; the others are slots. Tasks infer wrappers for the pages they read, and the
 wrappers of a host are then aligned with each other in the same way.
 
-The main text is what fills the slots within the wrapper's article. In a template without one, it
-is what fills the slots outside menus, headers, footers, sidebars, notices, adverts and forms.
+A host may have several templates, so each text is labelled with the part of its own page that it
+stands in. The main text is the text within the page's article. On a page without one, it is what
+fills the slots outside menus, headers, footers, sidebars, notices, adverts and forms.
 Null html is an empty page, and an empty page has no text. A null URL is a host of its own.
 """
 
@@ -31,6 +32,8 @@ from pricedocs.llm.urls import host_of
 # Up to this many hosts, some kilobytes each at most, wrappers are sent to every executor.
 SMALL_HOST_COUNT = 5_000
 LONGEST_GROUP = 6
+# Pages that must have the same text in a place before it belongs to the template.
+TEMPLATE_PAGES = 3
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
@@ -62,15 +65,25 @@ def _label(name: str, attributes: str) -> str:
     return name + ".main" if words & MAIN_NAMES and name in CONTAINERS else name
 
 
+def _text_label(open_tags: list[str]) -> str:
+    """The label of a text within these tags: in the page's article, beside it, or neither."""
+    names = [tag.split(".")[0] for tag in open_tags]
+    inside = [i for i, tag in enumerate(open_tags) if names[i] in MAIN_NAMES or tag.endswith(".main")]
+    if any(name in BESIDE and not (name == "header" and inside and i > inside[0]) or tag.endswith(".beside")
+           for i, (name, tag) in enumerate(zip(names, open_tags, strict=True))):
+        return "#beside"
+    return "#main" if inside else "#"
+
+
 def read_page(page: str) -> tuple[tuple[str, ...], list[str]]:
-    """Labels of the block tags and texts in order, and the texts, one for each ``#``."""
-    labels, texts, line = [], [], []
+    """Labels of the block tags and texts in order, and the texts, one for each label with ``#``."""
+    labels, texts, line, open_tags = [], [], [], []
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
         if text:
-            labels.append("#")
+            labels.append(_text_label(open_tags))
             texts.append(text)
 
     for match in TOKEN.finditer(page):
@@ -85,8 +98,13 @@ def read_page(page: str) -> tuple[tuple[str, ...], list[str]]:
                 end_line()
                 if not closing:
                     labels.append(_label(name, attributes) if attributes else name)
+                    if name in CONTAINERS:
+                        open_tags.append(labels[-1])
                 elif name in CONTAINERS:
                     labels.append("/" + name)
+                    last = next((i for i in range(len(open_tags) - 1, -1, -1)
+                                 if open_tags[i].split(".")[0] == name), len(open_tags))
+                    del open_tags[last:]
     end_line()
     return tuple(labels), texts
 
@@ -113,73 +131,56 @@ def _fold(labels: tuple[str, ...], groups: frozenset[str]) -> list[Unit]:
 
 
 class Wrapper:
-    """Items [label, optional, text]: the text is set while it is the same on every page."""
+    """Items [label, optional, text, pages]: the text is set while it is the same on every page that
+    fills the item, and these pages are counted up to TEMPLATE_PAGES."""
 
-    def __init__(self, items: list[list], pages: int = 1):
-        self.items, self.pages = items, pages
-        self.groups = frozenset(label for label, _, _ in items if label.endswith(")+"))
+    def __init__(self, items: list[list]):
+        self.items = items
+        self.groups = frozenset(item[0] for item in items if item[0].endswith(")+"))
         self._chosen: dict[tuple[str, ...], list[bool]] = {}
 
     @classmethod
     def of_page(cls, labels: tuple[str, ...], texts: list[str], groups: frozenset[str]) -> Wrapper:
         slots = iter(texts)
-        filled = [next(slots) if label == "#" else None for label in labels]
-        return cls([[label, False, filled[first] if end == first + 1 else None]
+        filled = [next(slots) if label[0] == "#" else None for label in labels]
+        return cls([[label, False, filled[first] if end == first + 1 else None, 1]
                     for label, first, end in _fold(labels, groups)])
 
     def dump(self) -> str:
         return json.dumps(self.items, ensure_ascii=False)
 
+    def repeated(self, times: int) -> Wrapper:
+        """The wrapper of so many equal ones."""
+        return Wrapper([[*item[:3], min(TEMPLATE_PAGES, item[3] * times)] for item in self.items])
+
     def aligned(self, other: Wrapper) -> Wrapper:
         """The wrapper that fits whatever either of the two fits."""
         mine, theirs = [i[0] for i in self.items], [i[0] for i in other.items]
-        if mine == theirs:
-            pairs = [(a, b) for a, b in zip(self.items, other.items, strict=True)]
-            return Wrapper([[a[0], a[1] or b[1], a[2] if a[2] == b[2] else None] for a, b in pairs],
-                           self.pages + other.pages)
         items = []
-        for _, a, a_end, b, b_end in SequenceMatcher(None, mine, theirs, autojunk=False).get_opcodes():
+        for _, a, a_end, b, b_end in ([("equal", 0, len(mine), 0, len(theirs))] if mine == theirs else
+                                      SequenceMatcher(None, mine, theirs, autojunk=False).get_opcodes()):
             if mine[a:a_end] == theirs[b:b_end]:
-                items += [[x[0], x[1] or y[1], x[2] if x[2] == y[2] else None]
+                items += [[x[0], x[1] or y[1], x[2] if x[2] == y[2] else None, min(TEMPLATE_PAGES, x[3] + y[3])]
                           for x, y in zip(self.items[a:a_end], other.items[b:b_end], strict=True)]
             else:
-                items += [[x[0], True, x[2]] for x in self.items[a:a_end] + other.items[b:b_end]]
-        return Wrapper(items, self.pages + other.pages)
-
-    @functools.cached_property
-    def main_items(self) -> list[bool]:
-        """Which items hold main text."""
-        places, open_tags = [], []
-        for label, _, text in self.items:
-            parts = label.strip("()+").split()
-            for part in parts:
-                name = part.split(".")[0].strip("()+")
-                if name.startswith("/"):
-                    while name[1:] in [t.split(".")[0] for t in open_tags]:
-                        if open_tags.pop().split(".")[0] == name[1:]:
-                            break
-                elif name in CONTAINERS:
-                    open_tags.append(part.strip("()+"))
-            around = open_tags + [p.strip("()+") for p in parts]
-            inside = [i for i, t in enumerate(around) if t.split(".")[0] in MAIN_NAMES or t.endswith(".main")]
-            beside = any(t.split(".")[0] in BESIDE or t.endswith(".beside") or
-                         t.split(".")[0] == "header" and not (inside and i > inside[0])
-                         for i, t in enumerate(around))
-            places.append(("#" in label, bool(inside), beside, text))
-        has_main = any(holds and inside and not beside for holds, inside, beside, _ in places)
-        return [holds and not beside and (inside if has_main else text is None or self.pages < 3)
-                for holds, inside, beside, text in places]
+                items += [[x[0], True, *x[2:]] for x in self.items[a:a_end] + other.items[b:b_end]]
+        return Wrapper(items)
 
     def main_text(self, labels: tuple[str, ...], texts: list[str]) -> str:
         chosen = self._chosen.get(labels)
         if chosen is None:
             units = _fold(labels, self.groups)
+            wanted = "#main" if "#main" in labels else "#"
             chosen = []
             matcher = SequenceMatcher(None, [i[0] for i in self.items], [u[0] for u in units], autojunk=False)
             place = {b + k: a + k for a, b, size in matcher.get_matching_blocks() for k in range(size)}
-            for number, (_, first, end) in enumerate(units):
-                kept = number in place and self.main_items[place[number]]
-                chosen += [kept] * labels[first:end].count("#")
+            for number, (unit, first, end) in enumerate(units):
+                _, _, text, pages = self.items[place[number]] if number in place else (None, None, "", TEMPLATE_PAGES)
+                slot = number in place and (wanted == "#main" or text is None or pages < TEMPLATE_PAGES)
+                # One paragraph may be called a banner by chance; a row of them is beside the text.
+                chosen += [slot and labels[i] == wanted
+                           and not (unit[0] == "(" and labels[i - 1].endswith(".beside"))
+                           for i in range(first, end) if labels[i][0] == "#"]
             if len(self._chosen) > 20_000:
                 self._chosen.clear()
             self._chosen[labels] = chosen
@@ -195,31 +196,30 @@ def _wrappers_of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             known = wrappers.get(host)
             own = Wrapper.of_page(labels, texts, known.groups if known else frozenset())
             wrappers[host] = known.aligned(own) if known else own
-    yield pd.DataFrame([(h, w.dump(), w.pages) for h, w in wrappers.items()],
-                       columns=["host", "wrapper", "pages"])
+    yield pd.DataFrame([(h, w.dump()) for h, w in wrappers.items()], columns=["host", "wrapper"])
 
 
 def _wrapper_of_host(rows: pd.DataFrame) -> pd.DataFrame:
     """Align the wrappers that tasks inferred for one host; equal ones were counted together."""
     rows = rows.sort_values("wrapper")
     whole = None
-    for wrapper, pages in zip(rows["wrapper"], rows["pages"]):
-        own = Wrapper(json.loads(wrapper), int(pages))
+    for wrapper, times in zip(rows["wrapper"], rows["times"]):
+        own = Wrapper(json.loads(wrapper)).repeated(int(times))
         whole = whole.aligned(own) if whole else own
-    return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [whole.dump()], "pages": [whole.pages]})
+    return pd.DataFrame({"host": rows["host"].iloc[:1], "wrapper": [whole.dump()]})
 
 
 def site_wrappers(pages: DataFrame) -> DataFrame:
-    """Columns host, wrapper and the number of pages it was inferred from."""
+    """Columns host and wrapper."""
     read = pages.select(host_of(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    return (read.mapInPandas(_wrappers_of_task, "host string, wrapper string, pages long")
-            .groupBy("host", "wrapper").agg(F.sum("pages").alias("pages"))
-            .groupBy("host").applyInPandas(_wrapper_of_host, "host string, wrapper string, pages long"))
+    return (read.mapInPandas(_wrappers_of_task, "host string, wrapper string")
+            .groupBy("host", "wrapper").agg(F.count("*").alias("times"))
+            .groupBy("host").applyInPandas(_wrapper_of_host, "host string, wrapper string"))
 
 
 @functools.lru_cache(maxsize=2048)
-def _loaded(wrapper: str, pages: int) -> Wrapper:
-    return Wrapper(json.loads(wrapper), pages)
+def _loaded(wrapper: str) -> Wrapper:
+    return Wrapper(json.loads(wrapper))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -230,14 +230,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
         wrappers = F.broadcast(wrappers)
 
     @F.pandas_udf("string")
-    def extracted(page: pd.Series, wrapper: pd.Series, count: pd.Series) -> pd.Series:
-        return pd.Series([_loaded(w, int(n)).main_text(*read_page(p)) for p, w, n in zip(page, wrapper, count)],
-                         dtype=object)
+    def extracted(page: pd.Series, wrapper: pd.Series) -> pd.Series:
+        return pd.Series([_loaded(w).main_text(*read_page(p)) for p, w in zip(page, wrapper)], dtype=object)
 
     return (pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
                          host_of(F.col("url")).alias("host"))
             .join(wrappers, "host", "left")
-            .select("page_id", "url", extracted("html", "wrapper", "pages").alias("text")))
+            .select("page_id", "url", extracted("html", "wrapper").alias("text")))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
