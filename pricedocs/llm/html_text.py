@@ -20,7 +20,6 @@ import html
 import json
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +33,8 @@ SMALL_HOST_COUNT = 5_000
 LONGEST_GROUP = 6
 # Pages that must have the same text in a place before it belongs to the template.
 TEMPLATE_PAGES = 3
+# Rows of an alignment that are kept at once; the others are computed again when needed.
+ALIGNED_ROWS = 256
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
@@ -130,6 +131,53 @@ def _fold(labels: tuple[str, ...], groups: frozenset[str]) -> list[Unit]:
     return units
 
 
+def aligned_places(first: list[str], second: list[str]) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence in both lists.
+
+    A row is one number, whose bit i is unset where one more label of ``first`` makes the common
+    subsequence longer.
+    """
+    start, ends = 0, min(len(first), len(second))
+    while start < ends and first[start] == second[start]:
+        start += 1
+    same_end = 0
+    while same_end < ends - start and first[-1 - same_end] == second[-1 - same_end]:
+        same_end += 1
+    i, j = len(first) - same_end, len(second) - same_end
+    tail = [(i + k, j + k) for k in range(same_end)]
+    bits: dict[str, int] = {}
+    for k, label in enumerate(first[start:i]):
+        bits[label] = bits.get(label, 0) | 1 << k
+    every = (1 << (i - start)) - 1
+
+    def rows_from(row: int, begin: int, end: int) -> list[int]:
+        rows = [row]
+        for label in second[begin:end]:
+            hit = row & bits.get(label, 0)
+            row = ((row + hit) | (row - hit)) & every
+            rows.append(row)
+        return rows
+
+    blocks = range(start, j, ALIGNED_ROWS)
+    firsts = [every]
+    for begin in blocks:
+        firsts.append(rows_from(firsts[-1], begin, min(begin + ALIGNED_ROWS, j))[-1])
+    found = []
+    for begin, row in reversed(list(zip(blocks, firsts))):
+        rows = rows_from(row, begin, j)
+        while j > begin and i > start:
+            bit = i - start - 1
+            if rows[j - begin] >> bit & 1:
+                i -= 1
+            else:
+                j -= 1
+                if rows[j - begin] >> bit & 1:
+                    i -= 1
+                    found.append((i, j))
+        j = begin
+    return [(k, k) for k in range(start)] + found[::-1] + tail
+
+
 class Wrapper:
     """Items [label, optional, text, pages]: the text is set while it is the same on every page that
     fills the item, and these pages are counted up to TEMPLATE_PAGES."""
@@ -155,15 +203,14 @@ class Wrapper:
 
     def aligned(self, other: Wrapper) -> Wrapper:
         """The wrapper that fits whatever either of the two fits."""
-        mine, theirs = [i[0] for i in self.items], [i[0] for i in other.items]
-        items = []
-        for _, a, a_end, b, b_end in ([("equal", 0, len(mine), 0, len(theirs))] if mine == theirs else
-                                      SequenceMatcher(None, mine, theirs, autojunk=False).get_opcodes()):
-            if mine[a:a_end] == theirs[b:b_end]:
-                items += [[x[0], x[1] or y[1], x[2] if x[2] == y[2] else None, min(TEMPLATE_PAGES, x[3] + y[3])]
-                          for x, y in zip(self.items[a:a_end], other.items[b:b_end], strict=True)]
-            else:
-                items += [[x[0], True, *x[2:]] for x in self.items[a:a_end] + other.items[b:b_end]]
+        items, a, b = [], 0, 0
+        places = aligned_places([i[0] for i in self.items], [i[0] for i in other.items])
+        for a_next, b_next in [*places, (len(self.items), len(other.items))]:
+            items += [[x[0], True, *x[2:]] for x in self.items[a:a_next] + other.items[b:b_next]]
+            if a_next < len(self.items):
+                x, y = self.items[a_next], other.items[b_next]
+                items.append([x[0], x[1] or y[1], x[2] if x[2] == y[2] else None, min(TEMPLATE_PAGES, x[3] + y[3])])
+            a, b = a_next + 1, b_next + 1
         return Wrapper(items)
 
     def main_text(self, labels: tuple[str, ...], texts: list[str]) -> str:
@@ -172,11 +219,13 @@ class Wrapper:
             units = _fold(labels, self.groups)
             wanted = "#main" if "#main" in labels else "#"
             chosen = []
-            matcher = SequenceMatcher(None, [i[0] for i in self.items], [u[0] for u in units], autojunk=False)
-            place = {b + k: a + k for a, b, size in matcher.get_matching_blocks() for k in range(size)}
+            # Within an article, all text is main text, also what every page has.
+            place = {} if wanted == "#main" else {
+                b: a for a, b in aligned_places([i[0] for i in self.items], [u[0] for u in units])}
             for number, (unit, first, end) in enumerate(units):
-                _, _, text, pages = self.items[place[number]] if number in place else (None, None, "", TEMPLATE_PAGES)
-                slot = number in place and (wanted == "#main" or text is None or pages < TEMPLATE_PAGES)
+                # A text without a place in the wrapper is none of the template's.
+                _, _, text, pages = self.items[place[number]] if number in place else (unit, True, None, 0)
+                slot = text is None or pages < TEMPLATE_PAGES
                 # One paragraph may be called a banner by chance; a row of them is beside the text.
                 chosen += [slot and labels[i] == wanted
                            and not (unit[0] == "(" and labels[i - 1].endswith(".beside"))
