@@ -1,6 +1,6 @@
 """Exact Jaccard join of documents on word shingles, by count vectors in an R-tree.
 
-A document is the set of its distinct four-word shingles. Hashing shingles into groups turns
+A document is the set of its distinct word shingles. Hashing shingles into groups turns
 a set into a point of group counts, and two sets share at most the sum, over the groups, of
 the smaller count. The index keeps points in boxes and applies that bound to the boxes' upper
 corners first, then to the points, and only pairs that pass are compared shingle by shingle.
@@ -12,8 +12,8 @@ asked for differ in at most ``d`` shingles, where ``d`` follows from their size.
 a cell they share. A large family of near copies shares its cells, so each member is compared
 with the cell's least set first; the tree then only looks for links between what is still apart.
 
-Equal sets are one point, however many documents have them. Texts with fewer than four words
-are one shingle; null texts and texts without words have none and link with nothing. Repeated
+Equal sets are one point, however many documents have them. Texts with fewer words than a
+shingle are one shingle; null texts and texts without words have none and link with nothing. Repeated
 rows and documents without an id take part like any others, and null is the least id only
 where a group has no other.
 """
@@ -21,6 +21,8 @@ where a group has no other.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,8 +34,17 @@ from pricedocs.llm.batches import prepare_session
 from pricedocs.llm.components import connected_components
 from pricedocs.llm.hashing import ASCII_LOWER, mix, shingle_hashes, word_hashes
 
-SHINGLE_WORDS = 4
-LEAST_PERCENT = 85
+
+class Likeness(NamedTuple):
+    """Words of a shingle, and the least Jaccard similarity of linked sets in percent."""
+
+    words: int
+    percent: int
+
+
+# Groups are reported for close copies; a corpus also loses copies with up to a fifth of other text.
+GROUPED = Likeness(4, 85)
+DEDUPLICATED = Likeness(5, 80)
 DIMENSIONS = 16
 # Sizes a class spans, as a factor; sets of one class share one number of fine groups.
 CLASS_WIDTH = 1.5
@@ -43,9 +54,9 @@ SPARE_GROUPS = 1.25
 SMALL_ID_COUNT = 400_000
 
 
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str | None, size: int) -> np.ndarray:
     words = word_hashes((text or "").encode("utf-8", "replace").translate(ASCII_LOWER))[0]
-    return shingle_hashes(words, SHINGLE_WORDS)
+    return shingle_hashes(words, size)
 
 
 @functools.lru_cache(maxsize=4096)
@@ -63,26 +74,26 @@ def _set_id(values: np.ndarray) -> int:
     return int(mix(mix(values).sum(keepdims=True) + np.uint64(len(values))).view(np.int64)[0])
 
 
-@functools.lru_cache(maxsize=1)
-def size_classes() -> list[int]:
+@functools.lru_cache(maxsize=16)
+def size_classes(percent: int) -> list[int]:
     """Least size of each class, up to any size a text can have."""
     least = [1]
     while least[-1] < 1 << 40:
-        least.append(max(int(least[-1] * CLASS_WIDTH), least[-1] * 100 // LEAST_PERCENT + 1))
+        least.append(max(int(least[-1] * CLASS_WIDTH), least[-1] * 100 // percent + 1))
     return least
 
 
-def cells(values: np.ndarray) -> np.ndarray:
+def cells(values: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the cells of a set: its own size class's, and the next smaller one's if sets
     of that class can be similar to it."""
-    size, least = len(values), size_classes()
+    size, least = len(values), size_classes(percent)
     own = int(np.searchsorted(least, size, "right")) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(0x5BD1E995)))])
     found = []
     for number in (own, own - 1):
-        if number < 0 or size > (least[number + 1] - 1) * 100 // LEAST_PERCENT:
+        if number < 0 or size > (least[number + 1] - 1) * 100 // percent:
             continue
-        differ = (least[number + 1] - 1) * (100 - LEAST_PERCENT) // LEAST_PERCENT
+        differ = (least[number + 1] - 1) * (100 - percent) // percent
         groups = int(differ * SPARE_GROUPS) + 1
         starts = _grouped(values, groups)
         held = np.diff(starts)
@@ -95,45 +106,54 @@ def cells(values: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-@F.pandas_udf(StructType([StructField("set_id", LongType()), StructField("n_shingles", LongType()),
-                          StructField("point", ArrayType(IntegerType()))]))
-def described(texts: pd.Series) -> pd.DataFrame:
+def described(size: int) -> Callable[..., Column]:
     """Id, size and count vector of each text's set; the id is null for an empty set."""
-    sets = [shingles(text) for text in texts]
-    # A nullable integer column: as floats, ids beside a null would lose their last bits.
-    return pd.DataFrame({
-        "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], dtype="Int64"),
-        "n_shingles": [len(s) for s in sets],
-        "point": pd.Series([np.diff(_grouped(s, DIMENSIONS)).astype(np.int32) for s in sets], dtype=object)})
+    @F.pandas_udf(StructType([StructField("set_id", LongType()), StructField("n_shingles", LongType()),
+                              StructField("point", ArrayType(IntegerType()))]))
+    def described_texts(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(text, size) for text in texts]
+        # A nullable integer column: as floats, ids beside a null would lose their last bits.
+        return pd.DataFrame({
+            "set_id": pd.array([_set_id(s) if len(s) else None for s in sets], dtype="Int64"),
+            "n_shingles": [len(s) for s in sets],
+            "point": pd.Series([np.diff(_grouped(s, DIMENSIONS)).astype(np.int32) for s in sets], dtype=object)})
+
+    return described_texts
+
+
+def _with_cells(likeness: Likeness) -> Callable[..., Column]:
+    @F.pandas_udf(StructType([StructField("set_id", LongType()), StructField("cells", ArrayType(LongType()))]))
+    def with_cells(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            values = shingles(text, likeness.words)
+            rows.append((_set_id(values), cells(values, likeness.percent).view(np.int64)) if len(values)
+                        else (0, np.zeros(0, np.int64)))
+        return pd.DataFrame(rows, columns=["set_id", "cells"])
 
+    return with_cells
 
-@F.pandas_udf(StructType([StructField("set_id", LongType()), StructField("cells", ArrayType(LongType()))]))
-def _with_cells(texts: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text in texts:
-        values = shingles(text)
-        rows.append((_set_id(values), cells(values).view(np.int64)) if len(values)
-                    else (0, np.zeros(0, np.int64)))
-    return pd.DataFrame(rows, columns=["set_id", "cells"])
 
+def _with_shingles(size: int) -> Callable[..., Column]:
+    @F.pandas_udf(StructType([StructField("set_id", LongType()), StructField("shingles", ArrayType(LongType()))]))
+    def with_shingles(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(text, size) for text in texts]
+        return pd.DataFrame({"set_id": [_set_id(s) if len(s) else 0 for s in sets],
+                             "shingles": pd.Series([s.view(np.int64) for s in sets], dtype=object)})
 
-@F.pandas_udf(StructType([StructField("set_id", LongType()), StructField("shingles", ArrayType(LongType()))]))
-def _with_shingles(texts: pd.Series) -> pd.DataFrame:
-    sets = [shingles(text) for text in texts]
-    return pd.DataFrame({"set_id": [_set_id(s) if len(s) else 0 for s in sets],
-                         "shingles": pd.Series([s.view(np.int64) for s in sets], dtype=object)})
+    return with_shingles
 
 
-def _enough(shared: Column, first_size: Column, second_size: Column) -> Column:
+def _enough(percent: int, shared: Column, first_size: Column, second_size: Column) -> Column:
     """Whether so many shared shingles make sets of these sizes similar."""
-    return 100 * shared >= LEAST_PERCENT * (first_size + second_size - shared)
+    return 100 * shared >= percent * (first_size + second_size - shared)
 
 
 def _summed_minima(first: Column, second: Column) -> Column:
     return sum((F.least(first[i], second[i]) for i in range(1, DIMENSIONS)), F.least(first[0], second[0]))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar, compared shingle by shingle."""
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
               .join(sets.select("set_id", "doc_id"), "set_id").checkpoint())
@@ -141,29 +161,30 @@ def _similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFra
     wanted = wanted.select(F.col("set_id").alias("wanted_id"), F.col("doc_id").alias("holder"))
     texts = documents.select("doc_id", "text")
     held = (texts.join(F.broadcast(wanted) if small else wanted, F.col("doc_id").eqNullSafe(F.col("holder")))
-            .select("wanted_id", _with_shingles("text").alias("own"))
+            .select("wanted_id", _with_shingles(likeness.words)("text").alias("own"))
             .filter(F.col("own.set_id") == F.col("wanted_id"))
             .select(F.col("wanted_id").alias("set_id"), F.col("own.shingles").alias("shingles"))
             .dropDuplicates(["set_id"]).checkpoint())
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     return (pairs.join(held.select(F.col("set_id").alias("a"), F.col("shingles").alias("a_shingles")), "a")
             .join(held.select(F.col("set_id").alias("b"), F.col("shingles").alias("b_shingles")), "b")
-            .filter(_enough(shared, F.size("a_shingles"), F.size("b_shingles")))
+            .filter(_enough(likeness.percent, shared, F.size("a_shingles"), F.size("b_shingles")))
             .select("a", "b"))
 
 
-def _leaders(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _leaders(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each set with the least set of each of its cells, where the count vectors allow a link."""
     ends = {side: sets.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"{side}_size"),
                               F.col("point").alias(f"{side}_point")) for side in ("a", "b")}
     pairs = (members.filter("set_id != least").select(F.col("least").alias("a"), F.col("set_id").alias("b"))
              .distinct())
     return (pairs.join(ends["a"], "a").join(ends["b"], "b")
-            .filter(_enough(_summed_minima(F.col("a_point"), F.col("b_point")), F.col("a_size"), F.col("b_size")))
+            .filter(_enough(percent, _summed_minima(F.col("a_point"), F.col("b_point")),
+                            F.col("a_size"), F.col("b_size")))
             .select("a", "b"))
 
 
-def _apart(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _apart(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a cell but no group yet, found by descending the tree of boxes."""
     part = F.coalesce("component", "set_id")
     points = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -181,28 +202,30 @@ def _apart(members: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
         return frame.select("cell", *[F.col(c).alias(f"{name}_{c}") for c in frame.columns if c != "cell"])
 
     near = (side(boxes, "a").join(side(boxes, "b"), "cell").filter("a_part < b_part")
-            .filter(_enough(_summed_minima(F.col("a_corner"), F.col("b_corner")), F.col("a_size"), F.col("b_size")))
+            .filter(_enough(percent, _summed_minima(F.col("a_corner"), F.col("b_corner")),
+                            F.col("a_size"), F.col("b_size")))
             .select("cell", "a_part", "a_band", "b_part", "b_band"))
     return (near.join(side(points, "a"), ["cell", "a_part", "a_band"])
             .join(side(points, "b"), ["cell", "b_part", "b_band"])
-            .filter(_enough(_summed_minima(F.col("a_point"), F.col("b_point")),
+            .filter(_enough(percent, _summed_minima(F.col("a_point"), F.col("b_point")),
                             F.col("a_n_shingles"), F.col("b_n_shingles")))
             .select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct())
 
 
-def similar_sets(spark: SparkSession, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+def similar_sets(spark: SparkSession, documents: DataFrame,
+                 likeness: Likeness = GROUPED) -> tuple[DataFrame, DataFrame]:
     """The documents' ids, sizes and set ids, and each set's least linked document.
 
     The first table has the columns doc_id, set_id and n_shingles, one row per document; the
     second set_id and component_id.
     """
     prepare_session(spark)
-    rows = (documents.select("doc_id", described("text").alias("own"))
+    rows = (documents.select("doc_id", described(likeness.words)("text").alias("own"))
             .select("doc_id", "own.*").checkpoint())
     sets = (rows.filter("set_id IS NOT NULL").groupBy("set_id")
             .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                  F.first("point").alias("point")).checkpoint())
-    dealt = (documents.select(_with_cells("text").alias("own"))
+    dealt = (documents.select(_with_cells(likeness)("text").alias("own"))
              .select("own.set_id", F.explode("own.cells").alias("cell")).repartition("cell"))
     # The dealt rows are written once and read twice: to find the cells of several sets, and
     # for their members.
@@ -210,11 +233,11 @@ def similar_sets(spark: SparkSession, documents: DataFrame) -> tuple[DataFrame,
               .filter("least != most").select("cell", "least"))
     members = dealt.join(shared.hint("shuffle_hash"), "cell").distinct().checkpoint()
 
-    links = _similar(_leaders(members, sets).checkpoint(), sets, documents).checkpoint()
+    links = _similar(_leaders(members, sets, likeness.percent).checkpoint(), sets, documents, likeness).checkpoint()
     groups = connected_components(links, "a", "b").checkpoint()
-    rest = _apart(members, sets, groups).checkpoint()
+    rest = _apart(members, sets, groups, likeness.percent).checkpoint()
     if not rest.isEmpty():
-        links = links.union(_similar(rest, sets, documents))
+        links = links.union(_similar(rest, sets, documents, likeness))
         groups = connected_components(links, "a", "b")
     placed = (sets.select("set_id", "doc_id")
               .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -237,7 +260,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Of repeated rows, and of a group's rows with that least id, one stays.
     """
-    rows, groups = similar_sets(spark, docs)
+    rows, groups = similar_sets(spark, docs, DEDUPLICATED)
     counted = (rows.filter("set_id IS NOT NULL").groupBy("doc_id", "set_id").agg(F.count("*").alias("copies"))
                .join(groups, "set_id"))
     first = (counted.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -247,7 +270,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
               .withColumn("stays", F.col("doc_id").eqNullSafe(F.col("component_id"))
                           & (F.col("set_id") == F.col("kept_set"))).checkpoint())
     page = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("page"),
-                       described(docs["text"])["set_id"].alias("own_set"))
+                       described(DEDUPLICATED.words)(docs["text"])["set_id"].alias("own_set"))
 
     def those(condition: str, how: str, pages: DataFrame = page) -> DataFrame:
         listed = judged.filter(condition).select("doc_id", "set_id")

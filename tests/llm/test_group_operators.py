@@ -43,17 +43,23 @@ def test_jaccard_groups_equal_brute_force(spark):
                 for _ in range(edits * size // 60):
                     copy[choice.randrange(size)] = "new"
                 texts.append(" ".join(copy))
-    sets = {i: set(jaccard.shingles(t).tolist()) for i, t in enumerate(texts)}
-    links = [(i, j) for i in sets for j in sets if i < j and sets[i]
-             and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
-    want = _groups(links, sets)
+        texts.append(" ".join(base + choice.choices(words, k=size // 5)))
+
+    def brute_force(size, percent):
+        sets = {i: set(jaccard.shingles(t, size).tolist()) for i, t in enumerate(texts)}
+        return _groups([(i, j) for i in sets for j in sets if i < j and sets[i]
+                        and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])], sets)
+
+    want = brute_force(4, 85)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS set_id")
     sizes, groups = jaccard.similar_sets(spark, rows)
     found = sizes.join(groups, "set_id", "left").collect()
     assert {r.doc_id: r.doc_id if r.set_id is None else r.component_id for r in found} == want
     again = rows.unionByName(rows.filter("doc_id = 5"))
     kept = jaccard.one_of_each_group(spark, again, "")
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
+    left = set(brute_force(5, 80).values())
+    assert len(left) < len(set(want.values()))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(left)
     assert kept.columns == rows.columns
 
 
