@@ -1,4 +1,4 @@
-"""Removal of site boilerplate: lines that a large share of one host's pages carry.
+"""Removal of site boilerplate: lines that a notable share of one host's pages carry.
 
 A line counts once per page. Its frequency is the number of the host's pages that hold it
 over all of the host's pages; above ``most_share`` the line goes from every page of that
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from pricedocs.session import work_root
 
-MOST_SHARE = 0.1
-LEAST_PAGES = 5
+# Below one page in a hundred, or three pages, a line is mostly text of a few copied pages.
+MOST_SHARE = 0.01
+LEAST_PAGES = 3
 # Up to this many hosts, their boilerplate is sent to every executor instead of shuffled to.
 SMALL_HOST_COUNT = 2_000
 

@@ -92,3 +92,13 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert texts[3] == "Own line 3\n" and texts[101] == "Header\nOther 1"
     assert texts[200] == "Header" and texts[201] is None and texts[202] == ""
     assert line_dedup.without_boilerplate(spark, docs.limit(0)).count() == 0
+
+
+def test_boilerplate_of_few_pages_goes(spark):
+    rows = [(i, f"Own line {i}" + "\nNotice" * (i % 50 == 0) + "\nOnce quoted" * (i in (7, 8)), "large")
+            for i in range(400)]
+    rows += [(1000 + i, f"Header\nPage {i}", "small") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    texts = {r.doc_id: r.text for r in line_dedup.without_boilerplate(spark, docs).collect()}
+    assert texts[50] == "Own line 50" and texts[7] == "Own line 7\nOnce quoted"
+    assert [texts[1000 + i] for i in range(3)] == ["Page 0", "Page 1", "Page 2"]
