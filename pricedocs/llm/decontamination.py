@@ -7,8 +7,8 @@ places, and edit distance becomes Hamming distance. Locality-sensitive hashing t
 a few output places per table; windows of a document that fall into an item's bucket in any
 table are compared with the item word by word.
 
-Windows start at anchor words, a quarter of all words chosen by hash, in documents and items
-alike, so a copy has windows that start where the item's do. Every document is searched whole,
+Windows start at anchor words, half of all words chosen by hash, in documents and items alike,
+so a copy has windows that start where the item's do, and a short item has several. Every document is searched whole,
 in the task that reads it, against an index of the benchmark. A benchmark too large for one
 index is searched in several.
 
@@ -56,7 +56,7 @@ class PassageIndex:
         self.most_edits = most_edits
         self.ids = [item_id for item_id, _ in items]
         self.words = [_words(text or "") for _, text in items]
-        self.anchor = np.arange(1 << 16) % 4 == 0
+        self.anchor = np.arange(1 << 16) % 2 == 0
         per_walk = -(-tables_needed() // WALKS)
         random = np.random.default_rng(seed)
         self.starts: list[np.ndarray] = []
