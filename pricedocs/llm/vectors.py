@@ -132,13 +132,19 @@ class SmallWorldGraph:
         return [node for node, cosine in zip(near, cosines.tolist()) if cosine >= self.least]
 
     def _audited_beam(self, random: np.random.Generator) -> int:
-        """The first doubled beam whose searches find enough of what exact ones find."""
+        """The first doubled beam whose searches find enough of what exact ones find.
+
+        Each audited vector with links counts alike, and none counts as its own link.
+        """
         audited = random.permutation(len(self.exact))[:AUDITED_VECTORS]
-        wanted = int((self.exact[audited] @ self.exact.T >= self.least).sum())
+        near = self.exact[audited] @ self.exact.T >= self.least
+        near[np.arange(len(audited)), audited] = False
+        wanted = {int(node): int(links) for node, links in zip(audited, near.sum(axis=1), strict=True) if links}
         beam = FIRST_BEAM
         while beam < len(self.exact):
-            found = sum(len(self.similar(self.exact[node], beam)) for node in audited)
-            if found >= LEAST_RECALL * wanted:
+            recalls = [len(set(self.similar(self.exact[node], beam)) - {node}) / links
+                       for node, links in wanted.items()]
+            if sum(recalls) >= LEAST_RECALL * len(wanted):
                 break
             beam *= 2
         return beam

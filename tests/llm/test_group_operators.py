@@ -81,6 +81,17 @@ def test_vector_groups_equal_exact_search(spark):
     assert got[9005].component_id == 0 and got[9005].n_links >= 1
 
 
+def test_the_beam_grows_until_rare_links_are_found():
+    class OnlyItself(vectors.SmallWorldGraph):
+        def similar(self, query, beam=None):
+            return [int(np.argmax(self.exact @ query))]
+
+    unit = np.eye(200)
+    unit[1] = unit[0] + 0.01 * unit[1]
+    graph = OnlyItself(unit.astype(np.float32), 0.9)
+    assert graph._audited_beam(np.random.default_rng(1)) >= len(unit)
+
+
 def test_boilerplate_goes_and_copies_stay(spark):
     rows = [(i, f"Header\nOwn line {i}\n\nfooter ", "site") for i in range(20)]
     rows += [(100 + i, f"Header\nOther {i}", "rare" if i else None) for i in range(3)]
