@@ -6,6 +6,7 @@ import gzip
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 
@@ -15,7 +16,7 @@ from pricedocs.sinks.collection import BatchedCollection
 from pricedocs.sinks.files import copy_file, copy_files
 from pricedocs.sinks.log import append_log, read_log
 from pricedocs.sinks.tables import VersionedTable
-from pricedocs.sources.feed_files import read_feed_files
+from pricedocs.sources.feed_files import MAX_COLUMNS, bind_by_header, read_feed_files
 from pricedocs.sources.share import list_folder
 
 FULL_HEADER = ("USER_EMAIL_ID|USER_ID|ROG|PRICE_AREA|PRICE_AREA_SL|PRICE_GROUP_ID|NEW_PRICE|"
@@ -155,3 +156,15 @@ def test_streams_with_other_checkpoints_keep_their_batches_apart(spark, tmp_path
         (tmp_path / name / "metadata").write_text(f'{{"id":"{name}"}}')
         ids += [stream_batch_id(spark, str(tmp_path / name), 0), stream_batch_id(spark, str(tmp_path / name), 0)]
     assert ids[0] == ids[1] != ids[2] == ids[3]
+
+
+def test_streamed_files_wider_than_the_stream_are_an_error():
+    def streamed(columns):
+        header = [f"C{i}" if i < columns else None for i in range(MAX_COLUMNS)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(["file", "file"]), *[pa.array([name, "1"], pa.string()) for name in header]],
+            names=["file_name", *[f"_c{i}" for i in range(MAX_COLUMNS)]])
+
+    assert sum(b.num_rows for b in bind_by_header([streamed(256)], MAX_COLUMNS, fixed_width=True)) == 1
+    with pytest.raises(ValueError, match="more than 256 columns"):
+        list(bind_by_header([streamed(257)], MAX_COLUMNS, fixed_width=True))
