@@ -17,7 +17,7 @@ from __future__ import annotations
 import functools
 import os
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,15 +33,20 @@ CAPACITY = 2048
 LONG_SHARES = (1 / 2, 1 / 3, 1 / 4, 1 / 8)
 GROUPS = 40
 # Words whose tokens a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
+CLOSING_MARKS = frozenset(".,;:!?")
+WORDS_AT_ONCE = 10_000
+# How the vocabulary marks a word's last token.
+WORD_END = "</w>"
 
 
 # -- tokens ---------------------------------------------------------------------
 
 class WordTokens:
-    """Token ids of texts, as little-endian 32-bit numbers, for tokenizers that drop white space.
+    """Token ids of texts, as little-endian 32-bit numbers, for tokenizers that drop white space and case.
 
     Blanks and line ends never belong to a token, so what lies between them is encoded once.
+    Neither does a word's closing mark, so words are encoded without it and in lower case.
     """
 
     def __init__(self, definition: str):
@@ -49,16 +54,54 @@ class WordTokens:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[id_ for token, id_ in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        return text.replace("\n", " ").split(" ")
+
+    def learn(self, texts: Iterable[str]) -> None:
+        """Encode the words of ``texts`` that are new, all at once."""
+        known = self.known
+        if len(known) > REMEMBERED_WORDS:
+            known.clear()
+        new: set[str] = set()
+        for text in texts:
+            new.update(word for word in set(self._words(text)) if word not in known)
+        parts = {word: (word[:-1], word[-1]) if word[-1:] in CLOSING_MARKS and word[-2:-1].isalpha() else (word, "")
+                 for word in new if word}
+        # Lower case of a capital sigma depends on its place, so the tokenizer decides it.
+        parts = {word: (stem if "Σ" in stem else stem.lower(), mark) for word, (stem, mark) in parts.items()}
+        stems = {part for pair in parts.values() for part in pair if part not in known}
+        letters = [stem for stem in stems if stem.isalpha()]
+        self._learn_one_by_one(list(stems.difference(letters)))
+        for at in range(0, len(letters), WORDS_AT_ONCE):
+            self._learn_together(letters[at:at + WORDS_AT_ONCE])
+        known[""] = b""
+        for word, (stem, mark) in parts.items():
+            known[word] = known[stem] + known[mark]
+
+    def _learn_one_by_one(self, stems: list[str]) -> None:
+        for stem, found in zip(stems, self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)):
+            self.known[stem] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn_together(self, letters: list[str]) -> None:
+        """Encode words of letters as one text, which is faster, and part its tokens at the word ends."""
+        (found,) = self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        if len(ends) != len(letters):  # letters to Python that the tokenizer counts as marks
+            self._learn_one_by_one(letters)
+            return
+        data = ids.tobytes()
+        for stem, start, end in zip(letters, [0] + ends, ends):
+            self.known[stem] = data[start:end]
+
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = [word for word in set(words) if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        """Ids of a text whose words are known."""
+        return b"".join(map(self.known.__getitem__, self._words(text)))
 
 
 @functools.lru_cache(maxsize=1)
@@ -84,6 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer: Broadcast, capacity: int = CAPACITY
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens = _word_tokens(tokenizer.value)
         for rows in batches:
+            tokens.learn(rows["text"])
             pieces = []
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 ids = tokens.encode(text) + end
