@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricedocs.functions.columns import concat_lenient, load_timestamp
@@ -19,6 +19,9 @@ from pricedocs.schemas import FEED_COLUMNS
 
 KEY = ["priceAreaId", "PRICE_GROUP_ID", "EXPORT_TIME_STAMP"]
 
+# A workflow time to the second; a fraction is cut off.
+WORKFLOW_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?$"
+
 # Columns the audit documents read from staging, in staging order.
 AUDIT_COLUMNS = [
     "ROG", "PRICE_AREA", "PRICE_GROUP_ID", "NEW_PRICE", "NEW_PRICE_EFFECTIVE_DATE",
@@ -246,9 +249,9 @@ def _one_per_key(rows: DataFrame) -> DataFrame:
         "auditEvents", "createdTimestamp")
 
 
-def _keyed_with_sequence(staged: DataFrame, as_of) -> DataFrame:
+def _keyed_with_sequence(staged: DataFrame, as_of, *more: str) -> DataFrame:
     return (staged.select(
-        "file_name", "record_no", "MSGSEQNBR", *AUDIT_COLUMNS,
+        "file_name", "record_no", "MSGSEQNBR", *more, *AUDIT_COLUMNS,
         audit_price_area_id().alias("priceAreaId"),
         load_timestamp(as_of).alias("createdTimestamp"))
         .where(F.col("PRICE_GROUP_ID").isNotNull() & F.col("EXPORT_TIME_STAMP").isNotNull()))
@@ -281,6 +284,48 @@ def audit_keys_across_files(staged: DataFrame) -> DataFrame:
                     F.col("EXPORT_TIME_STAMP").alias("exportTimeStamp"), "files", "records"))
 
 
+def incomplete_message_sets(staged: DataFrame) -> DataFrame:
+    """Message sets (records of a key with one total) of which not every number arrived.
+
+    Counted per message number first, so repeated messages fold before each shuffle.
+    """
+    total, number = F.col("TOTALMSGCOUNT"), F.col("MSGSEQNBR")
+    per_message = (_keyed_with_sequence(staged, None, "TOTALMSGCOUNT").where(total >= 1)
+                   .groupBy(*KEY, "TOTALMSGCOUNT", "MSGSEQNBR").agg(F.count(F.lit(1)).alias("records")))
+    return (per_message.groupBy(*KEY, "TOTALMSGCOUNT")
+            .agg(F.count(F.when(number.between(1, total), 1)).alias("received"), F.sum("records").alias("records"))
+            .where(F.col("received") < total)
+            .select("priceAreaId", F.col("PRICE_GROUP_ID").alias("priceGroupId"),
+                    F.col("EXPORT_TIME_STAMP").alias("exportTimeStamp"), "TOTALMSGCOUNT", "received",
+                    (total - F.col("received")).alias("missing"), "records"))
+
+
+def price_workflow_transitions(records: DataFrame) -> DataFrame:
+    """How often a workflow state follows another within an audit key, and after how many seconds.
+
+    Takes text records: the staged date has lost the time of day.
+    """
+    state = F.upper(F.regexp_replace(F.col("workflow_state"), r"^\s+|\s+$", ""))
+    time = F.regexp_extract("workflow_time_stamp", WORKFLOW_TIME_PATTERN, 1)
+    moment = F.try_to_timestamp(F.translate(time, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
+    states = (records.select(
+        audit_price_area_id(F.col("rog"), PARSERS["int"](F.col("price_area"))).alias("priceAreaId"),
+        F.col("price_group_id").alias("PRICE_GROUP_ID"),
+        PARSERS["date"](F.col("export_time_stamp")).alias("EXPORT_TIME_STAMP"),
+        PARSERS["int"](F.col("msgseqnbr")).alias("MSGSEQNBR"), state.alias("state"), moment.alias("moment"))
+        .dropna(subset=["PRICE_GROUP_ID", "EXPORT_TIME_STAMP", "state", "moment"]).distinct())
+    in_order = Window.partitionBy(*KEY).orderBy("moment", "MSGSEQNBR", "state")
+    steps = states.select(
+        F.lag("state").over(in_order).alias("from_state"), F.col("state").alias("to_state"),
+        (F.unix_timestamp("moment") - F.unix_timestamp(F.lag("moment").over(in_order))).alias("seconds"))
+    # Equal durations are counted first, which keeps the exact median's state small.
+    return (steps.where(F.col("from_state").isNotNull())
+            .groupBy("from_state", "to_state", "seconds").agg(F.count(F.lit(1)).alias("times"))
+            .groupBy("from_state", "to_state")
+            .agg(F.sum("times").alias("transitions"), F.percentile("seconds", 0.5, F.col("times")).alias("median_seconds"),
+                 F.max("seconds").alias("max_seconds")))
+
+
 def audit_price_area_reconciliation(staged: DataFrame, price_area_documents: DataFrame) -> DataFrame:
     """Audit price-area ids with their document counts and whether a price-area document has the id."""
     audit_ids = (keyed_records(staged).groupBy("priceAreaId")

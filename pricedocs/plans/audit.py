@@ -71,6 +71,14 @@ def audit_price_area_keys(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_price_area_keys(staged(spark, base))
 
 
+def incomplete_message_sets(spark: SparkSession, base: str) -> DataFrame:
+    return audit.incomplete_message_sets(staged(spark, base))
+
+
+def price_workflow_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return audit.price_workflow_transitions(records(spark, base))
+
+
 def audit_price_area_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_price_area_reconciliation(staged(spark, base), build_documents(spark, base))
 
