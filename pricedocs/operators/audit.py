@@ -341,6 +341,61 @@ def audit_price_area_reconciliation(staged: DataFrame, price_area_documents: Dat
                     .alias("has_price_area_document")))
 
 
+# -- published collection -------------------------------------------------------
+
+def _distinct_events(collected: Column) -> tuple[Column, Column]:
+    """Two steps from a set of event lists to their distinct events in document order.
+
+    Equal events are neighbours once sorted, so the second step drops those that repeat the
+    one before. Use them in two projections, or the list is sorted again for every event.
+    """
+    fields = ["workflowTs"] + [name for name, _ in EVENT_FIELDS if name != "workflowTs"]
+    in_order = F.sort_array(F.transform(F.flatten(collected), lambda e: F.struct(*[e[f].alias(f) for f in fields])))
+    events = F.col("events")
+    return in_order, F.filter(events, lambda e, i: (i == 0) | ~e.eqNullSafe(F.get(events, i - 1)))
+
+
+def compacted_documents(documents: DataFrame) -> DataFrame:
+    """One document per `_id` from a collection to which several runs published parts of it.
+
+    The price and cost fields are those of the key's latest document. A run's documents of
+    one key all carry the same list, so lists are collected as sets, which partial
+    aggregation folds before the shuffle.
+    """
+    scalars = [name for name, _ in SCALAR_FIELDS]
+    in_order, distinct = _distinct_events(F.col("lists"))
+    return (documents.groupBy("_id")
+            .agg(F.max(F.struct("batch_id", "createdTimestamp", *scalars)).alias("latest"),
+                 F.collect_set("auditEvents").alias("lists"))
+            .select("_id", "latest", in_order.alias("events"))
+            .select("_id", "latest", distinct.alias("events"))
+            .select("latest.batch_id", "_id", *[f"latest.{name}" for name in scalars],
+                    _events_from_sorted(F.col("events")).alias("auditEvents"), "latest.createdTimestamp"))
+
+
+def audit_event_history(documents: DataFrame) -> DataFrame:
+    """Per audit key, the runs that published it and the events each of them added.
+
+    Every distinct event of a run is one row after the first shuffle, so neither a key with
+    many runs nor one with many events gathers in an array before they are counted.
+    """
+    in_order, distinct = _distinct_events(F.col("lists"))
+    per_run = (documents.groupBy("_id", "batch_id")
+               .agg(F.count(F.lit(1)).alias("documents"), F.collect_set("auditEvents").alias("lists"))
+               .select("_id", "batch_id", "documents", in_order.alias("events"))
+               .select("_id", "batch_id", "documents", F.explode_outer(distinct).alias("event")))
+    first = F.min("batch_id").over(Window.partitionBy("_id", "event"))
+    is_new = F.col("event").isNotNull() & (F.col("batch_id") == first)
+    runs = (per_run.select("_id", "batch_id", "documents", "event", is_new.alias("is_new"))
+            .groupBy("_id", "batch_id")
+            .agg(F.first("documents").alias("documents"), F.count("event").alias("events"),
+                 F.count(F.when(F.col("is_new"), 1)).alias("new_events")))
+    return (runs.groupBy("_id")
+            .agg(F.count(F.lit(1)).alias("batches"), F.sum("new_events").alias("total_events"),
+                 F.sort_array(F.collect_list(F.struct("batch_id", "documents", "events", "new_events"))).alias("runs"))
+            .select("_id.*", "batches", "total_events", "runs"))
+
+
 def upsert_by_id(existing: DataFrame, documents: DataFrame) -> DataFrame:
     """Collection after writing ``documents`` into ``existing`` keyed by `_id`.
 

@@ -148,3 +148,39 @@ FROM ({KEYED_SQL})
 GROUP BY 1, 2, 3
 HAVING count(DISTINCT file_name) > 1
 """
+
+_COLLECTION_EVENTS = """
+SELECT DISTINCT _id, batch_id, unnest(auditEvents) AS event FROM audit_collection
+"""
+
+AUDIT_COLLECTION_COMPACT_SQL = f"""
+WITH latest AS (
+  SELECT * EXCLUDE (auditEvents) FROM audit_collection
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY batch_id DESC, createdTimestamp DESC,
+    {', '.join(f'{name} DESC NULLS LAST' for name in (
+        'currentPrice', 'calculatedPrice', 'currentCost', 'currentCostEffectiveDate', 'futureCost',
+        'futureCostEffectiveDate', 'multiFactorPrice', 'multiFactorQuantity'))}) = 1),
+events AS (
+  SELECT _id, list(event ORDER BY event.workflowTs NULLS FIRST, event.newPrice NULLS FIRST,
+                   event.newPriceEffectiveDate NULLS FIRST, event.multiFactorPrice NULLS FIRST,
+                   event.multiFactorQuantity NULLS FIRST, event.workflowState NULLS FIRST,
+                   event.workflowTransitionComments NULLS FIRST) AS auditEvents
+  FROM (SELECT DISTINCT _id, event FROM ({_COLLECTION_EVENTS})) GROUP BY _id)
+SELECT batch_id, l._id, currentPrice, calculatedPrice, currentCost, currentCostEffectiveDate, futureCost,
+       futureCostEffectiveDate, multiFactorPrice, multiFactorQuantity, coalesce(auditEvents, []), createdTimestamp
+FROM latest l LEFT JOIN events e ON l._id IS NOT DISTINCT FROM e._id
+"""
+
+AUDIT_EVENT_HISTORY_SQL = f"""
+WITH events AS (
+  SELECT *, batch_id = min(batch_id) OVER (PARTITION BY _id, event) AS is_new FROM ({_COLLECTION_EVENTS})),
+runs AS (
+  SELECT d._id, d.batch_id, d.documents, count(e.event) AS events, count(*) FILTER (e.is_new) AS new_events
+  FROM (SELECT _id, batch_id, count(*) AS documents FROM audit_collection GROUP BY 1, 2) d
+  LEFT JOIN events e ON d._id IS NOT DISTINCT FROM e._id AND d.batch_id = e.batch_id
+  GROUP BY 1, 2, 3)
+SELECT _id.priceAreaId, _id.priceGroupId, _id.exportTimeStamp, count(*), sum(new_events),
+       list({{'batch_id': batch_id, 'documents': documents, 'events': events, 'new_events': new_events}}
+            ORDER BY batch_id)
+FROM runs GROUP BY _id
+"""

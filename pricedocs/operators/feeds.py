@@ -9,6 +9,8 @@ aggregate joined in by broadcast (a global aggregate has exactly one row).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,15 +116,20 @@ def archive_plan(new_files: DataFrame, archive_dir: str | None = None) -> DataFr
                             archive_path(F.col("path"), F.col("name"), archive_dir).alias("dst"))
 
 
-def archive_retention(listing: DataFrame, keep: int = RETAINED_ARCHIVE_FILES) -> DataFrame:
+def archive_retention(listing: DataFrame, keep: int = RETAINED_ARCHIVE_FILES,
+                      moved: Sequence[str] = ()) -> DataFrame:
     """Archived files flagged ``keep`` for the ``keep`` newest by (modified, name).
 
-    The cut-off is the ``keep``-th largest (modified, name): a top-k over the
+    The names in ``moved`` came in with the present run: they are newer than all others,
+    and among them the greater name is.
+
+    The cut-off is the ``keep``-th largest place in that order: a top-k over the
     archive (each partition contributes at most ``keep`` rows), then a
     one-row broadcast comparison. No window over a single partition.
     """
     archived = listing.where((F.col("dir_name") == ARCHIVE) & ~F.col("is_directory"))
-    order = F.struct("modified", "name")
+    is_moved = F.col("name").isin(*moved)
+    order = F.struct(is_moved.alias("moved"), F.when(~is_moved, F.col("modified")).alias("modified"), "name")
     cutoff = (archived.select(order.alias("o")).orderBy(F.col("o").desc()).limit(keep)
               .agg(F.min("o").alias("_cutoff")))
     return (archived.join(F.broadcast(cutoff), how="inner")

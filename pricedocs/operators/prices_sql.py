@@ -73,16 +73,16 @@ GROUP BY 1, 2, 3, 4 HAVING received < TOTALMSGCOUNT
 
 PRICE_WORKFLOW_TRANSITIONS_SQL = f"""
 WITH states AS (
-  SELECT DISTINCT priceAreaId, PRICE_GROUP_ID, EXPORT_TIME_STAMP, MSGSEQNBR,
+  SELECT DISTINCT priceAreaId, k.PRICE_GROUP_ID, k.EXPORT_TIME_STAMP, k.MSGSEQNBR,
          upper(regexp_replace(k.WORKFLOW_STATE, '^\\s+|\\s+$', '', 'g')) AS state,
          CASE WHEN regexp_full_match(r.workflow_time_stamp, '\\d{{4}}-\\d\\d-\\d\\d[ T]\\d\\d:\\d\\d:\\d\\d(\\.\\d+)?')
-              THEN TRY_CAST(replace(left(r.workflow_time_stamp, 19), 'T', ' ') AS TIMESTAMP) END AS at
+              THEN TRY_CAST(replace(left(r.workflow_time_stamp, 19), 'T', ' ') AS TIMESTAMP) END AS moment
   FROM ({KEYED_SQL}) k JOIN price_change_records r USING (file_name, record_no)
-  WHERE state IS NOT NULL AND at IS NOT NULL),
+  WHERE state IS NOT NULL AND moment IS NOT NULL),
 steps AS (
-  SELECT lag(state) OVER w AS from_state, state AS to_state, date_diff('second', lag(at) OVER w, at) AS seconds
+  SELECT lag(state) OVER w AS from_state, state AS to_state, date_diff('second', lag(moment) OVER w, moment) AS seconds
   FROM states
-  WINDOW w AS (PARTITION BY priceAreaId, PRICE_GROUP_ID, EXPORT_TIME_STAMP ORDER BY at, MSGSEQNBR NULLS FIRST, state))
+  WINDOW w AS (PARTITION BY priceAreaId, PRICE_GROUP_ID, EXPORT_TIME_STAMP ORDER BY moment, MSGSEQNBR NULLS FIRST, state))
 SELECT from_state, to_state, count(*), median(seconds), max(seconds)
 FROM steps WHERE from_state IS NOT NULL GROUP BY 1, 2
 """

@@ -71,6 +71,24 @@ def audit_price_area_keys(spark: SparkSession, base: str) -> DataFrame:
     return audit.audit_price_area_keys(staged(spark, base))
 
 
+def compact_collection(collection: BatchedCollection) -> str:
+    """Merge what several runs published of a key; readers see the old documents until all is written."""
+    return collection.rewrite(audit.compacted_documents)
+
+
+def audit_collection_compact(spark: SparkSession, base: str) -> DataFrame:
+    """The published documents, taken over into a collection and compacted there."""
+    collection = BatchedCollection(spark, f"{new_work_dir(spark, 'audit-compact')}/collection", AUDIT_DOCUMENT)
+    published = read_table(spark, base, "audit_collection")
+    collection.rewrite(lambda _: published)
+    compact_collection(collection)
+    return collection.read()
+
+
+def audit_event_history(spark: SparkSession, base: str) -> DataFrame:
+    return audit.audit_event_history(read_table(spark, base, "audit_collection"))
+
+
 def incomplete_message_sets(spark: SparkSession, base: str) -> DataFrame:
     return audit.incomplete_message_sets(staged(spark, base))
 

@@ -8,9 +8,11 @@ feed and ``price_change_records`` the records of the feed files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricedocs.operators import feeds
+from pricedocs.schemas import CURSOR
+from pricedocs.session import new_work_dir
+from pricedocs.sinks.tables import VersionedTable
 from pricedocs.sources.tables import read_table
 
 
@@ -53,12 +55,15 @@ def staged_row_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cursor_advance(spark: SparkSession, base: str) -> DataFrame:
-    """The cursor table a successful run over the listed new files would write."""
+    """The cursor table that a successful run over the listed new files leaves, written and read back."""
     cursors = _cursors(spark, base)
     new_files = feeds.new_feed_files(_listing(spark, base), cursors)
     summary = (feeds.staged_row_count(new_files, _records(spark, base))
                .crossJoin(feeds.next_cursor(new_files)).first())
-    return feeds.advance_cursor(cursors, summary["next_stamp"], summary["staged_rows"])
+    table = VersionedTable(spark, f"{new_work_dir(spark, 'cursor-advance')}/cursors", schema=CURSOR)
+    table.publish(cursors.select(*CURSOR.names))
+    table.publish(feeds.advance_cursor(table.read(), summary["next_stamp"], summary["staged_rows"]))
+    return table.read()
 
 
 def archive_consumed(spark: SparkSession, base: str) -> DataFrame:

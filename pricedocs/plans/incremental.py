@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pricedocs.operators import audit, feeds
 from pricedocs.schemas import AUDIT_DOCUMENT, CURSOR, STAGING
 from pricedocs.sinks.collection import BatchedCollection
-from pricedocs.sinks.files import copy_files
+from pricedocs.sinks.files import EARLIER_COPY_PATTERN, copy_files
 from pricedocs.sinks.tables import VersionedTable
 from pricedocs.sources.feed_files import read_feed_files
 from pricedocs.sources.share import list_folder
@@ -43,6 +43,7 @@ class LoadLayout:
     state_root: str
     collection_root: str
     archive_dir: str | None = None
+    collection_format: str = "parquet"
 
     @property
     def archive(self) -> str:
@@ -59,15 +60,6 @@ class LoadResult:
     retention_plan: DataFrame
 
 
-class StoppedForTest(RuntimeError):
-    """Raised by a run asked to stop after a given step (used to test retries)."""
-
-
-# Steps after which a run can be asked to stop.
-AFTER_PUBLISH = "publish"
-AFTER_ARCHIVE = "archive"
-
-
 def cursor_table(spark: SparkSession, layout: LoadLayout) -> VersionedTable:
     return VersionedTable(spark, f"{layout.state_root}/cursors", schema=CURSOR)
 
@@ -77,7 +69,7 @@ def staging_table(spark: SparkSession, layout: LoadLayout) -> VersionedTable:
 
 
 def collection(spark: SparkSession, layout: LoadLayout) -> BatchedCollection:
-    return BatchedCollection(spark, layout.collection_root, AUDIT_DOCUMENT)
+    return BatchedCollection(spark, layout.collection_root, AUDIT_DOCUMENT, layout.collection_format)
 
 
 def share_listing(spark: SparkSession, layout: LoadLayout) -> DataFrame:
@@ -88,8 +80,7 @@ def share_listing(spark: SparkSession, layout: LoadLayout) -> DataFrame:
 
 def run_incremental_audit_load(spark: SparkSession, layout: LoadLayout,
                                as_of: dt.datetime | None = None, feed: str = feeds.FEED,
-                               retention: int = feeds.RETAINED_ARCHIVE_FILES,
-                               stop_after: str | None = None) -> LoadResult:
+                               retention: int = feeds.RETAINED_ARCHIVE_FILES) -> LoadResult:
     """Run one load of ``feed`` (steps in the module docstring); safe to retry after a failure.
 
     A run that stages no record copies its new files to the archive and ends
@@ -102,7 +93,7 @@ def run_incremental_audit_load(spark: SparkSession, layout: LoadLayout,
     listing = list_folder(spark, layout.inbound_dir, feeds.INBOUND) \
         .withColumn("file_header", F.lit(None).cast("string"))
     new_files = feeds.new_feed_files(listing, cursors.read(), feed)
-    new_rows = new_files.select("path", "stamp").collect()
+    new_rows = new_files.select("path", "name", "stamp").collect()
     next_stamp = max((r["stamp"] for r in new_rows), default=None)
 
     staging = staging_table(spark, layout)
@@ -121,13 +112,9 @@ def run_incremental_audit_load(spark: SparkSession, layout: LoadLayout,
 
     docs = collection(spark, layout)
     docs.publish_batch(audit.price_audit_documents(staged, as_of), cursor)
-    if stop_after == AFTER_PUBLISH:
-        raise StoppedForTest(f"stopped after publishing batch {cursor}")
     copy_files(plan)
-    if stop_after == AFTER_ARCHIVE:
-        raise StoppedForTest(f"stopped after archiving batch {cursor}")
-
     cursors.publish(feeds.advance_cursor(cursors.read(), next_stamp, staged_rows, feed))
-    retention_plan = feeds.archive_retention(
-        list_folder(spark, layout.archive, feeds.ARCHIVE), retention)
+    archived = (list_folder(spark, layout.archive, feeds.ARCHIVE)
+                .where(~F.col("name").rlike(EARLIER_COPY_PATTERN)))
+    retention_plan = feeds.archive_retention(archived, retention, moved=[r["name"] for r in new_rows])
     return LoadResult(docs.read_batch(cursor), cursor, next_stamp, staged_rows, plan, retention_plan)

@@ -15,16 +15,13 @@ from pricedocs.operators import locations, price_area
 from pricedocs.schemas import PRICE_AREA_DOCUMENT
 from pricedocs.session import new_work_dir
 from pricedocs.sinks.log import append_log
-from pricedocs.sinks.tables import VersionedTable
+from pricedocs.sinks.tables import WRITE_OPTIONS, VersionedTable
 from pricedocs.sources.tables import LOCATION_TABLES, read_table, read_tables
 
 # Load time stamped on documents by the registered reports, so that reruns agree.
 DEFAULT_AS_OF = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
 
-JSON_EXPORT_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+JSON_EXPORT_OPTIONS = WRITE_OPTIONS["json"]
 
 
 def _tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:

@@ -18,6 +18,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Options per format with which every field is written, and read back as it was.
+WRITE_OPTIONS = {
+    "json": {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"},
+}
+
 
 def hadoop_fs(spark: SparkSession, path: str):
     """(FileSystem, Path) for ``path`` under the session's Hadoop configuration."""

@@ -24,6 +24,8 @@ CASES = [
     ("feed_cast_failures", ref.FEED_CAST_FAILURES_SQL),
     ("duplicate_feed_records", ref.DUPLICATE_FEED_RECORDS_SQL),
     ("audit_keys_across_files", ref.AUDIT_KEYS_ACROSS_FILES_SQL),
+    ("audit_collection_compact", ref.AUDIT_COLLECTION_COMPACT_SQL),
+    ("audit_event_history", ref.AUDIT_EVENT_HISTORY_SQL),
 ]
 
 
