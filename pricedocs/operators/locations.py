@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricedocs.functions.columns import (
@@ -79,8 +79,11 @@ def section_validation_join(section_price_area: DataFrame,
 
 
 def department_section_counts(department_section: DataFrame) -> DataFrame:
-    """Number of live department rows per (facility, section)."""
-    return (live(department_section)
+    """Number of live department rows per (facility, section).
+
+    Dealt by facility first, so that joins on the facility reuse the shuffle of the count.
+    """
+    return (live(department_section).select(FID, "section_cd").repartition(FID)
             .groupBy(FID, "section_cd")
             .agg(F.count(F.lit(1)).alias("department_rows")))
 
@@ -92,37 +95,56 @@ def price_area_extract(tables: dict[str, DataFrame],
     One row per combination of matching live rows, with the extract's column
     names and defaults ('' for missing text, 0 for missing coordinates).
     """
+    # One output row per matching department row.
+    joined = (_located_stores(tables).join(_section_areas(tables), FID, "inner")
+              .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("department_rows").cast("int")))))
+    return joined.select(*_extract_columns(as_of, default_string(F.col("section_cd")).alias("SECTION_CD")))
+
+
+def price_area_section_lists(tables: dict[str, DataFrame], as_of: dt.datetime | None = None) -> DataFrame:
+    """The extract with the codes of each store's price area in one list, ``SECTION_CDS``.
+
+    Sections are collected per facility and price area before they meet the store's names and
+    addresses, so no text is repeated for every section.
+    """
+    codes = F.flatten(F.collect_list(F.array_repeat(F.col("section_cd"), F.col("department_rows").cast("int"))))
+    lists = _section_areas(tables).groupBy(FID, "price_area_cd").agg(codes.alias("section_cds"))
+    return (_located_stores(tables).join(lists, FID, "inner")
+            .select(*_extract_columns(as_of, F.col("section_cds").alias("SECTION_CDS"))))
+
+
+def _located_stores(tables: dict[str, DataFrame]) -> DataFrame:
+    """Live stores with each live address and each live facility row of their division."""
     stores = live_stores(tables["retail_store"]).select(
         FID, "rog_id", "facility_nbr", "banner_nm", "division_id")
-    facilities = _live_facilities(tables["facility"])
     addresses = live(tables["facility_address"]).select(
         FID, "address_line1_txt", "address_line2_txt", "city_nm", "state_cd", "country_cd",
         "postal_zone_cd", "latitude_dgr", "longitude_dgr")
+    return (stores.join(addresses, FID, "inner")
+            .join(_live_facilities(tables["facility"]), FID, "inner")
+            .where(F.col("division_id") == F.col("facility_division_id")))
+
+
+def _section_areas(tables: dict[str, DataFrame]) -> DataFrame:
+    """Live section price areas with the number of live department rows of their section.
+
+    Sessions that allow partial-key co-partitioning join by facility alone here.
+    """
     areas = live(tables["retail_store_section_price_area"]).select(
-        FID, "section_cd", "price_area_cd")
-    departments = department_section_counts(tables["facility_department_section"])
-
-    # A single-key join comes first so that its output is partitioned on the
-    # facility id; the joins with a second key (division, section) then reuse
-    # that partitioning when the session allows partial-key co-partitioning.
-    joined = (stores
-              .join(addresses, FID, "inner")
-              .join(facilities, FID, "inner")
-              .where(F.col("division_id") == F.col("facility_division_id"))
-              .join(areas, FID, "inner")
-              .join(departments, [FID, "section_cd"], "inner"))
-    # One output row per matching department row.
-    joined = joined.withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(0), F.col("department_rows").cast("int"))))
+        FID, "section_cd", "price_area_cd").repartition(FID)
+    return areas.join(department_section_counts(tables["facility_department_section"]),
+                      [FID, "section_cd"], "inner")
 
+
+def _extract_columns(as_of: dt.datetime | None, sections: Column) -> list[Column]:
     loaded = load_timestamp(as_of)
-    return joined.select(
+    return [
         F.col("rog_id").alias("ROG_ID"),
         F.col("facility_nbr").alias("aciFacilityId"),
         concat_strict(F.col("rog_id"), F.col("price_area_cd")).alias("priceAreaId"),
         default_string(F.col("banner_nm")).alias("BANNER_NM"),
         F.lit("").alias("priceAreaName"),
-        default_string(F.col("section_cd")).alias("SECTION_CD"),
+        sections,
         default_string(F.col("facility_nm")).alias("FACILITY_NM"),
         default_string(F.col("price_area_cd")).alias("PRICE_AREA_CD"),
         default_string(F.col("division_id")).alias("DIVISION_ID"),
@@ -138,7 +160,7 @@ def price_area_extract(tables: dict[str, DataFrame],
         F.lit(SYSTEM_USER).alias("CREATEDBY"),
         loaded.alias("UPDATEDTIMESTAMP"),
         F.lit(SYSTEM_USER).alias("UPDATEDBY"),
-    )
+    ]
 
 
 def store_version_conflicts(retail_store: DataFrame) -> DataFrame:

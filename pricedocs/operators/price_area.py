@@ -36,19 +36,24 @@ def price_area_id(rog: str = "ROG_ID", facility: str = "aciFacilityId",
 
 
 def price_area_documents(extract: DataFrame) -> DataFrame:
-    """One document per distinct `_id` and attribute combination of the extract.
+    """One document per distinct `_id` and attribute combination of the flat extract."""
+    return documents_from_section_lists(extract.withColumn("SECTION_CDS", F.array("SECTION_CD")))
 
-    ``retailSection`` lists the section code of every extract row of the group,
-    repeats kept, in ascending code-point order. Grouping already yields
-    distinct documents, so no separate de-duplication pass is needed.
+
+def documents_from_section_lists(section_lists: DataFrame) -> DataFrame:
+    """One document per distinct `_id` and attribute combination.
+
+    ``retailSection`` lists the codes of all lists in the group, repeats kept, in ascending
+    code-point order. Grouping already yields distinct documents, so no separate
+    de-duplication pass is needed.
     """
-    keyed = extract.select(
+    keyed = section_lists.select(
         price_area_id().alias("_id"),
         *[F.col(src).alias(name) for name, src in DOCUMENT_FIELDS],
-        F.col("SECTION_CD"),
+        F.col("SECTION_CDS"),
     )
     return (keyed.groupBy(*DOCUMENT_KEY)
-            .agg(F.sort_array(F.collect_list("SECTION_CD")).alias("retailSection")))
+            .agg(F.sort_array(F.flatten(F.collect_list("SECTION_CDS"))).alias("retailSection")))
 
 
 def collect_sections(extract: DataFrame) -> DataFrame:

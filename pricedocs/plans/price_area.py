@@ -31,8 +31,8 @@ def _tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 def build_documents(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF,
                     tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Documents from the tables under ``base``; those in ``tables`` take their place."""
-    return price_area.price_area_documents(
-        locations.price_area_extract(_tables(spark, base) | (tables or {}), as_of))
+    return price_area.documents_from_section_lists(
+        locations.price_area_section_lists(_tables(spark, base) | (tables or {}), as_of))
 
 
 def run_price_area_job(spark: SparkSession, base: str, collection_root: str, error_log: str,

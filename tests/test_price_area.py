@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from pricedocs.operators import audit, locations, price_area
-from pricedocs.sources.tables import LOCATION_TABLES, read_table
+from pricedocs.sources.tables import LOCATION_TABLES, read_table, read_tables
 
 LIVE = {"dw_current_version_ind": True, "dw_logical_delete_ind": False}
 
@@ -45,6 +47,15 @@ def test_documents(tables):
     assert str(document).count("301") == 2 and "302" not in str(document)
 
 
+def test_documents_from_section_lists_equal_those_from_the_flat_extract(spark, tables, data_dir):
+    for source in (tables, *(read_tables(spark, f"{data_dir}/{folder}", LOCATION_TABLES) for folder in ("sf0.01", "odd"))):
+        as_of = dt.datetime(2026, 1, 1)
+        flat = price_area.price_area_documents(locations.price_area_extract(source, as_of))
+        lists = price_area.documents_from_section_lists(locations.price_area_section_lists(source, as_of))
+        assert flat.count() == lists.count() > 0
+        assert flat.exceptAll(lists).count() == 0
+
+
 def test_checks(tables):
     assert [r[0] for r in locations.division_mismatches(tables["retail_store"], tables["facility"]).collect()] == [3]
     assert locations.live_stores(tables["retail_store"]).count() == 3
