@@ -56,6 +56,41 @@ def documents_from_section_lists(section_lists: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.flatten(F.collect_list("SECTION_CDS"))).alias("retailSection")))
 
 
+# The fields that say when a document was made, not what it holds.
+TIMESTAMPS = ["createdTimestamp", "updatedTimestamp"]
+
+
+def _matched(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each document of either side once, with its timestamps on both sides (NULL: not there).
+
+    Equal documents meet in a grouping over all their fields, where NULLs are equal, so one
+    shuffle compares the two sides.
+    """
+    sides = [docs.withColumn("side", F.lit(side)).withColumn("times", F.struct(*TIMESTAMPS)).drop(*TIMESTAMPS)
+             for side, docs in (("before", before), ("after", after))]
+    fields = [c for c in before.columns if c not in TIMESTAMPS]
+    return (sides[0].unionByName(sides[1]).groupBy(*fields)
+            .agg(*[F.max(F.when(F.col("side") == side, F.col("times"))).alias(side) for side in ("before", "after")]))
+
+
+def document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Documents to remove from ``before`` and to add to it to get ``after``.
+
+    Documents are equal if all fields but their timestamps are.
+    """
+    times = F.coalesce("before", "after")
+    return (_matched(before, after).where(F.col("before").isNull() | F.col("after").isNull())
+            .withColumns({name: times[name] for name in TIMESTAMPS})
+            .select(F.when(F.col("after").isNull(), "remove").otherwise("add").alias("change"), *before.columns))
+
+
+def brought_up_to_date(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``after``, in which the documents that ``before`` holds too keep their old timestamps."""
+    times = F.coalesce("before", "after")
+    return (_matched(before, after).where(F.col("after").isNotNull())
+            .withColumns({name: times[name] for name in TIMESTAMPS}).select(*before.columns))
+
+
 def collect_sections(extract: DataFrame) -> DataFrame:
     """Section codes per (_id parts, first address line), repeats kept, sorted."""
     return (extract.groupBy("ROG_ID", "aciFacilityId", "priceAreaId", "ADDRESS_LINE1_TXT")

@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricedocs.operators import locations, price_area
+from pricedocs.operators import locations, nearby, price_area
 from pricedocs.schemas import PRICE_AREA_DOCUMENT
 from pricedocs.session import new_work_dir
 from pricedocs.sinks.log import append_log
@@ -53,6 +53,19 @@ def run_price_area_job(spark: SparkSession, base: str, collection_root: str, err
         raise
 
 
+def sync_price_area_collection(spark: SparkSession, base: str, collection_root: str,
+                               as_of: dt.datetime | None = None) -> DataFrame:
+    """Bring the published snapshot up to date; returns the documents removed and added.
+
+    Removals and additions become visible together, as the next snapshot, and documents
+    that did not change keep their timestamps. The changes are read from the two snapshots.
+    """
+    collection = VersionedTable(spark, collection_root, schema=PRICE_AREA_DOCUMENT)
+    before = collection.read()
+    version = collection.publish(price_area.brought_up_to_date(before, build_documents(spark, base, as_of)))
+    return price_area.document_changes(before, collection.read(version))
+
+
 def read_collection(spark: SparkSession, collection_root: str, fmt: str = "parquet",
                     options: dict | None = None) -> DataFrame:
     return VersionedTable(spark, collection_root, fmt, PRICE_AREA_DOCUMENT, options).read()
@@ -128,6 +141,12 @@ def orphan_section_price_areas(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "retail_store"))
 
 
+def nearest_other_price_area(spark: SparkSession, base: str) -> DataFrame:
+    return nearby.nearest_other_price_area(
+        read_table(spark, base, "retail_store"), read_table(spark, base, "retail_store_section_price_area"),
+        read_table(spark, base, "facility_address"))
+
+
 def division_mismatches(spark: SparkSession, base: str) -> DataFrame:
     return locations.division_mismatches(
         read_table(spark, base, "retail_store"), read_table(spark, base, "facility"))
