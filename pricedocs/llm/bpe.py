@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import os
 from collections.abc import Iterator
 
@@ -28,9 +29,10 @@ from pricedocs.llm.batches import prepare_session
 # The published split pattern of the rank files: each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces, and prefixes of pieces, that a Python worker remembers before it starts afresh.
+# Pieces, prefixes of pieces and pairs of tokens that a Python worker remembers before it starts afresh.
 REMEMBERED_PIECES = 400_000
 REMEMBERED_PREFIXES = 700_000
+REMEMBERED_PAIRS = 500_000
 # Longer pieces get a table of their own, so that memory stays in proportion to the text.
 SHORT_PIECE = 48
 
@@ -62,6 +64,8 @@ class Vocabulary:
     def stay_apart(self, left: bytes, right: bytes) -> bool:
         known = self._apart.get((left, right))
         if known is None:
+            if len(self._apart) >= REMEMBERED_PAIRS:
+                self._apart.clear()
             wanted = [left, right] if left else [right]
             known = self._apart[left, right] = self.merged(left + right) == wanted
         return known
@@ -201,15 +205,32 @@ def decode(ids: Column, rank_lines: Broadcast) -> Column:
     return decoded(ids)
 
 
+def token_digests(text: Column, rank_lines: Broadcast) -> Column:
+    """Number of a text's token ids, their digest and that of the bytes they decode to.
+
+    Only these three come back from Python, where one vocabulary encodes and decodes.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        vocabulary = _vocabulary(rank_lines)
+        for texts in batches:
+            rows = []
+            for text in texts:
+                ids = vocabulary.encode(text or "")
+                rows.append((len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+                             hashlib.sha256(vocabulary.decode(ids)).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(text)
+
+
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     ranks = load_ranks(spark)
-    ids = F.col("ids")
     return (spark.read.parquet(f"{sf_dir}/documents.parquet")
-            .select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-            .select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
-                    F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("ids_sha256"),
-                    F.sha2(decode(ids, ranks), 256).alias("decoded_sha256")))
+            .select("doc_id", token_digests(F.col("text"), ranks).alias("digests"))
+            .select("doc_id", "digests.*"))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
