@@ -326,12 +326,14 @@ def price_workflow_transitions(records: DataFrame) -> DataFrame:
                  F.max("seconds").alias("max_seconds")))
 
 
-def audit_price_area_reconciliation(staged: DataFrame, price_area_documents: DataFrame) -> DataFrame:
-    """Audit price-area ids with their document counts and whether a price-area document has the id."""
+def audit_price_area_reconciliation(staged: DataFrame, price_area_extract: DataFrame) -> DataFrame:
+    """Audit price-area ids with their document counts and whether a price-area document has the id.
+
+    The documents' ids are those of the extract they are made from, so none need be built.
+    """
     audit_ids = (keyed_records(staged).groupBy("priceAreaId")
                  .agg(F.count(F.lit(1)).alias("audit_documents")))
-    area_ids = (price_area_documents
-                .select(F.col("_id.priceAreaId").alias("priceAreaId"))
+    area_ids = (price_area_extract.select("priceAreaId")
                 .where(F.col("priceAreaId").isNotNull())
                 .distinct()
                 .withColumn("has_price_area_document", F.lit(True)))

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricedocs.operators import audit
-from pricedocs.plans.price_area import DEFAULT_AS_OF, build_documents
+from pricedocs.operators import audit, locations
+from pricedocs.plans.price_area import DEFAULT_AS_OF
 from pricedocs.schemas import AUDIT_DOCUMENT
 from pricedocs.session import new_work_dir
 from pricedocs.sinks.collection import BatchedCollection
 from pricedocs.sinks.tables import VersionedTable
-from pricedocs.sources.tables import read_table
+from pricedocs.sources.tables import LOCATION_TABLES, read_table, read_tables
 
 
 def records(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +98,8 @@ def price_workflow_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_price_area_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    return audit.audit_price_area_reconciliation(staged(spark, base), build_documents(spark, base))
+    extract = locations.price_area_extract(read_tables(spark, base, LOCATION_TABLES))
+    return audit.audit_price_area_reconciliation(staged(spark, base), extract)
 
 
 def dropped_audit_records(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from pricedocs.operators import audit, locations, price_area
+from pricedocs.plans import audit as audit_plans
+from pricedocs.plans import price_area as area_plans
 from pricedocs.sources.tables import LOCATION_TABLES, read_table, read_tables
 
 LIVE = {"dw_current_version_ind": True, "dw_logical_delete_ind": False}
@@ -70,3 +72,10 @@ def test_upsert_replaces_documents_of_the_same_id(spark, small_dir):
     old = documents.limit(5).selectExpr("* except (currentPrice)", "-1D AS currentPrice").select(documents.columns)
     written = audit.upsert_by_id(old, documents)
     assert written.count() == 20 and written.where("currentPrice = -1").count() == 0
+
+
+def test_reconciled_ids_are_those_of_the_documents(spark, sf_dir):
+    found = audit_plans.audit_price_area_reconciliation(spark, sf_dir).collect()
+    held = {r[0] for r in area_plans.build_documents(spark, sf_dir).select("_id.priceAreaId").distinct().collect()}
+    assert found and all(r.has_price_area_document == (r.priceAreaId in held) for r in found)
+    assert sum(r.audit_documents for r in found) == audit_plans.audit_key_fanout(spark, sf_dir).agg({"records": "sum"}).first()[0]
