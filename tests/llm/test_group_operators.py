@@ -30,6 +30,12 @@ def test_components_of_chains_stars_and_nothing(spark):
     assert connected_components(frame.limit(0), "a", "b").count() == 0
 
 
+def _similar_texts(texts, size, percent):
+    sets = {i: set(jaccard.shingles(t, size).tolist()) for i, t in enumerate(texts)}
+    return _groups([(i, j) for i in sets for j in sets if i < j and sets[i]
+                    and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])], sets)
+
+
 def test_jaccard_groups_equal_brute_force(spark):
     choice = random.Random(4)
     words = [f"w{i}" for i in range(500)]
@@ -45,24 +51,46 @@ def test_jaccard_groups_equal_brute_force(spark):
                 texts.append(" ".join(copy))
         texts.append(" ".join(base + choice.choices(words, k=size // 5)))
 
-    def brute_force(size, percent):
-        sets = {i: set(jaccard.shingles(t, size).tolist()) for i, t in enumerate(texts)}
-        return _groups([(i, j) for i in sets for j in sets if i < j and sets[i]
-                        and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])], sets)
-
-    want = brute_force(4, 85)
+    want = _similar_texts(texts, 4, 85)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 AS set_id")
     sizes, groups = jaccard.similar_sets(spark, rows)
     found = sizes.join(groups, "set_id", "left").collect()
     assert {r.doc_id: r.doc_id if r.set_id is None else r.component_id for r in found} == want
     again = rows.unionByName(rows.filter("doc_id = 5"))
     kept = jaccard.one_of_each_group(spark, again, "")
-    left = set(brute_force(5, 80).values())
+    left = set(_similar_texts(texts, 5, 80).values())
     assert len(left) < len(set(want.values()))
     assert sorted(r.doc_id for r in kept.collect()) == sorted(left)
     assert kept.columns == rows.columns
 
 
+def test_large_families_of_near_copies_keep_their_links(spark):
+    choice = random.Random(8)
+    base = [f"w{choice.randrange(3000)}" for _ in range(200)]
+    shared = [f"s{i}" for i in range(60)]
+    texts = []
+    for _ in range(240):
+        copy = list(base)
+        for _ in range(choice.choice((1, 3, 5, 8, 12, 20))):
+            copy[choice.randrange(200)] = f"n{choice.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    for _ in range(60):
+        texts.append(" ".join([f"w{choice.randrange(3000)}" for _ in range(100)] + shared))
+    long = [f"w{choice.randrange(3000)}" for _ in range(60_000)]
+    texts += [" ".join(long), " ".join(long[:55_000]), " ".join(long[:30_000]), texts[0], texts[0]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes, groups = jaccard.similar_sets(spark, rows)
+    found = {r.doc_id: r.component_id for r in sizes.join(groups, "set_id").collect()}
+    assert found == _similar_texts(texts, 4, 85)
+    assert 20 < len(set(found.values())) < 300
+
+
+def test_no_documents_have_no_groups(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, set_id int")
+    assert [frame.count() for frame in jaccard.similar_sets(spark, none)] == [0, 0]
+    assert jaccard.one_of_each_group(spark, none, "").columns == none.columns
+
+
 def test_vector_groups_equal_exact_search(spark):
     random_numbers = np.random.default_rng(8)
     centres = random_numbers.normal(size=(60, 16))
