@@ -41,9 +41,7 @@ class SmallWorldGraph:
     """A hierarchical navigable small-world graph over unit vectors."""
 
     def __init__(self, vectors: np.ndarray, least: float, seed: int = 3):
-        exact = vectors.astype(np.float64)
-        self.exact = exact / np.linalg.norm(exact, axis=1, keepdims=True)
-        self.unit = self.exact.astype(np.float32)
+        self._scale(vectors)
         self.least = least
         random = np.random.default_rng(seed)
         heights = (-np.log(1 - random.random(len(vectors))) / np.log(NEIGHBOURS)).astype(int)
@@ -53,6 +51,19 @@ class SmallWorldGraph:
             self._insert(node, height)
         self.beam = self._audited_beam(random)
 
+    def _scale(self, vectors: np.ndarray) -> None:
+        self.vectors, exact = vectors, vectors.astype(np.float64)
+        self.exact = exact / np.linalg.norm(exact, axis=1, keepdims=True)
+        self.unit = self.exact.astype(np.float32)
+
+    def __getstate__(self) -> dict:
+        """Without the scaled copies, which take three times the room of the vectors."""
+        return {name: value for name, value in self.__dict__.items() if name not in ("exact", "unit")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._scale(self.vectors)
+
     def _walk(self, query: np.ndarray, entries: list[int], beam: int, level: int,
               reach: float = 2.0) -> tuple[list[tuple[float, int]], list[int]]:
         """The best ``beam`` nodes met, and all nodes met whose cosine is at least ``reach``."""
@@ -158,18 +169,21 @@ def _usable(vector: Column) -> Column:
 def _build_shard(least: float):
     def built(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("node")
-        graph = SmallWorldGraph(np.stack(rows["vector"].to_list()), least)
-        content = pickle.dumps((rows["node"].to_numpy(), rows["copies"].to_numpy(), graph))
+        nodes, copies, vectors = rows["node"].to_numpy(), rows["copies"].to_numpy(), np.stack(rows["vector"].to_list())
+        parts = [slice(part, None, SEARCH_PARTS) for part in range(SEARCH_PARTS)]
         return pd.DataFrame({"width": rows["width"].iloc[:1], "shard": rows["shard"].iloc[:1],
-                             "graph": [content]})
+                             "graph": [pickle.dumps((nodes, copies, SmallWorldGraph(vectors, least)))],
+                             "queries": [[pickle.dumps((nodes[p], copies[p], vectors[p])) for p in parts]]})
     return built
 
 
 def _search_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Search one shard's vectors in another: per vector, what it links to and a group member."""
     for batch in batches:
-        for same, part, own, other in zip(batch["same"], batch["part"], batch["own"], batch["graph"]):
+        for same, own, other in zip(batch["same"], batch["own"], batch["graph"]):
             nodes, copies, queries = pickle.loads(own)
+            queries = queries.astype(np.float64)
+            queries /= np.linalg.norm(queries, axis=1, keepdims=True)
             targets, target_copies, graph = pickle.loads(other)
             linked = {}
             group: dict[int, int] = {}
@@ -179,9 +193,8 @@ def _search_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     group[node] = node = group[group[node]]
                 return node
 
-            for i in range(part, len(nodes), SEARCH_PARTS):
-                node = int(nodes[i])
-                for j in graph.similar(queries.exact[i]):
+            for i, node in enumerate(nodes.tolist()):
+                for j in graph.similar(queries[i]):
                     target = int(targets[j])
                     if same and target == node:
                         continue
@@ -205,16 +218,18 @@ def vector_links(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFrame:
         return vectors.select("node", F.lit(0).cast("long").alias("links"), F.col("node").alias("member"))
     counts = F.create_map(*[F.lit(x) for pair in shards.items() for x in pair])
     graphs = (vectors.withColumn("shard", F.pmod(F.xxhash64("node"), counts[F.col("width")]).cast("int"))
-              .groupBy("width", "shard").applyInPandas(_build_shard(least), "width int, shard int, graph binary")
+              .groupBy("width", "shard").applyInPandas(_build_shard(least), "width int, shard int, graph binary, queries array<binary>")
               .checkpoint())
+    # Every block of queries meets every graph in a product of partitions, which reads both where
+    # they lie: shuffled pairs would take room that grows with the square of the shards.
     # Links are symmetric, so each pair of shards is searched from one side.
-    own = graphs.select("width", F.col("shard").alias("own_shard"), F.col("graph").alias("own"))
-    tasks = sum(n * (n + 1) // 2 for n in shards.values()) * SEARCH_PARTS
-    searches = (graphs.join(own, "width").filter("shard <= own_shard")
-                .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SEARCH_PARTS - 1))))
-                .withColumn("same", F.col("shard") == F.col("own_shard"))
-                .repartition(tasks))
-    return (searches.select("same", "part", "own", "graph")
+    shard_count = sum(shards.values())
+    own = (graphs.select("width", F.col("shard").alias("own_shard"), F.explode("queries").alias("own"))
+           .repartition(shard_count * SEARCH_PARTS))
+    searches = (graphs.drop("queries").repartition(shard_count)
+                .join(own.hint("shuffle_replicate_nl"), "width").filter("shard <= own_shard")
+                .withColumn("same", F.col("shard") == F.col("own_shard")))
+    return (searches.select("same", "own", "graph")
             .mapInPandas(_search_shards, "node long, links long, member long"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 
 import numpy as np
@@ -109,6 +110,19 @@ def test_vector_groups_equal_exact_search(spark):
     assert got[9005].component_id == 0 and got[9005].n_links >= 1
 
 
+def test_pairs_of_shards_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "SHARD_VECTORS", 40)
+    points = np.random.default_rng(6).normal(size=(200, 16))
+    frame = spark.createDataFrame([(i, 1, p.tolist()) for i, p in enumerate(points)],
+                                  "node long, copies long, vector array<double>")
+    plan = vectors.vector_links(frame)._jdf.queryExecution().executedPlan().toString()
+    product = plan.index("CartesianProduct")
+    assert "Exchange" not in plan[:product] and "Exchange" in plan[product:]
+    graph = vectors.SmallWorldGraph(points, 0.9)
+    assert len(pickle.dumps(graph)) < 2 * points.nbytes
+    assert np.array_equal(pickle.loads(pickle.dumps(graph)).exact, graph.exact)
+
+
 def test_the_beam_grows_until_rare_links_are_found():
     class OnlyItself(vectors.SmallWorldGraph):
         def similar(self, query, beam=None):
