@@ -91,14 +91,17 @@ def dropped_audit_records(records: DataFrame) -> DataFrame:
 def duplicate_feed_records(records: DataFrame) -> DataFrame:
     """Groups of records with identical field texts (NULLs equal).
 
-    Two aggregation levels keep every aggregate constant-size and let map-side
-    partial aggregation fold repeats before each shuffle: first per (fields,
-    file), then per fields.
+    Records are told apart by a SHA-256 digest of their fields, so the shuffles carry 32 bytes
+    for the 24 texts. Two aggregation levels keep every aggregate constant-size and let map-side
+    partial aggregation fold repeats before each shuffle: first per (digest, file), then per digest.
     """
-    fields = [name.lower() for name, _ in FEED_COLUMNS]
-    per_file = (records.groupBy(*fields, "file_name")
+    # Each text after its length, so that no two records give the same bytes.
+    fields = [F.coalesce(F.concat(F.length(name.lower()).cast("string"), F.lit(":"), F.col(name.lower())), F.lit("-"))
+              for name, _ in FEED_COLUMNS]
+    digest = F.unhex(F.sha2(F.concat(*fields), 256))
+    per_file = (records.select(digest.alias("digest"), "file_name", "record_no").groupBy("digest", "file_name")
                 .agg(F.count(F.lit(1)).alias("copies"), F.min("record_no").alias("first_record_no")))
-    return (per_file.groupBy(*fields)
+    return (per_file.groupBy("digest")
             .agg(F.sum("copies").alias("copies"),
                  F.count(F.lit(1)).alias("files"),
                  F.min(F.struct("file_name", "first_record_no")).alias("first"))

@@ -7,6 +7,7 @@ import re
 from pricedocs.operators import audit, locations
 from pricedocs.plans import audit as audit_plans
 from pricedocs.plans import price_area as area_plans
+from pricedocs.schemas import FEED_COLUMN_NAMES
 from pricedocs.sources.tables import LOCATION_TABLES, read_tables
 
 
@@ -42,3 +43,15 @@ def test_audit_documents_shuffle_once_on_the_key(spark, sf_dir):
 def test_price_area_documents_read_only_needed_columns(spark, sf_dir):
     plan = _plan(area_plans.build_documents(spark, sf_dir))
     assert "store_type_cd" not in plan and "department_cd" not in plan
+
+
+def test_repeated_records_are_found_by_digest(spark):
+    texts = ", ".join(f"{name.lower()} string" for name in FEED_COLUMN_NAMES)
+    rest = [None] * (len(FEED_COLUMN_NAMES) - 3)
+    # Made-up records: texts that join to the same letters, or differ only by NULL, are not equal.
+    rows = [("f", 1, "a", "bc", None), ("f", 2, "ab", "c", None), ("f", 3, "ab", "c", ""), ("g", 1, "ab", "c", "")]
+    repeated = audit.duplicate_feed_records(
+        spark.createDataFrame([(*row, *rest) for row in rows], f"file_name string, record_no int, {texts}"))
+    shuffles = [line for line in _plan(repeated).splitlines() if "hashpartitioning(" in line]
+    assert shuffles and all("digest" in line for line in shuffles)
+    assert [tuple(r) for r in repeated.collect()] == [("f", 3, 2, 2)]
