@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import gzip
 import json
 
 import pytest
@@ -78,7 +79,8 @@ def test_json_documents_hold_every_field(spark, tmp_path):
     collection = BatchedCollection(spark, str(tmp_path / "docs"), AUDIT_DOCUMENT, "json")
     text = 'quote " pipe | line\nbreak é 日'
     collection.publish_batch(_documents(spark, [(None, 1.25, [_event(None, comment=text)])]), 10)
-    (line,) = [line for path in glob.glob(f"{tmp_path}/docs/data/*/*/*.json") for line in open(path, encoding="utf-8")]
+    (line,) = [line for path in glob.glob(f"{tmp_path}/docs/data/*/*/*.json.gz")
+               for line in gzip.open(path, "rt", encoding="utf-8")]
     document = json.loads(line)
     assert set(document) == {"batch_id", *AUDIT_DOCUMENT.names}
     assert document["_id"] == {"priceAreaId": None, "priceGroupId": "G", "exportTimeStamp": "2026-03-01"}
